@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, views
+from marquee.plans import analyses, catalog_stats, people, quality, views
 from marquee.sources.tables import read_titles
 
 
@@ -116,3 +116,104 @@ def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_country_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.genre_release_stats(_titles(spark, data_dir))
+
+
+# Catalog statistics
+
+
+def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.country_counts(_titles(spark, data_dir))
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.genre_cooccurrence(_titles(spark, data_dir))
+
+
+def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.type_share(_titles(spark, data_dir))
+
+
+def additions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.additions_by_month(_titles(spark, data_dir))
+
+
+def release_to_add_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.release_to_add_lag(_titles(spark, data_dir))
+
+
+def cumulative_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.cumulative_additions(_titles(spark, data_dir))
+
+
+def yearly_addition_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.yearly_addition_growth(_titles(spark, data_dir))
+
+
+def movie_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.movie_duration_histogram(_titles(spark, data_dir))
+
+
+def season_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.season_count_distribution(_titles(spark, data_dir))
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.rating_distribution(_titles(spark, data_dir))
+
+
+def rating_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.rating_mix_by_country(_titles(spark, data_dir))
+
+
+def country_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.country_genre_share(_titles(spark, data_dir))
+
+
+def genre_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.genre_yearly_counts(_titles(spark, data_dir))
+
+
+def description_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.description_term_frequency(_titles(spark, data_dir))
+
+
+def genre_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.genre_trend_forecast(_titles(spark, data_dir))
+
+
+# People
+
+
+def actor_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.actor_credits(_titles(spark, data_dir))
+
+
+def director_credit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.director_credit_summary(_titles(spark, data_dir))
+
+
+def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.director_actor_pairs(_titles(spark, data_dir))
+
+
+def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.costar_pairs(_titles(spark, data_dir))
+
+
+# Quality
+
+
+def catalog_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.exact_dedup(_titles(spark, data_dir))
+
+
+def repeated_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_show_ids(_titles(spark, data_dir))
+
+
+def duplicate_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_title_candidates(_titles(spark, data_dir))
+
+
+def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(_titles(spark, data_dir))

@@ -52,13 +52,13 @@ def rms_to_all_means(
             F.coalesce(F.sum(h * h), F.lit(0).cast(EXACT)).alias("h2"),
         )
     ).scalar()
-    m_count, h1, h2 = totals.getField("m"), totals.getField("h1"), totals.getField("h2")
     c = F.col(n).cast(EXACT)
     per_group = counts.groupBy(*by).agg(
         F.count(c).cast(EXACT).alias("_k"),
         F.sum(c).alias("_s1"),
         F.sum(c * c).alias("_s2"),
-    )
+    ).withColumn("_means", totals)
+    m_count, h1, h2 = (F.col("_means").getField(f) for f in ("m", "h1", "h2"))
     k, s1, s2 = F.col("_k"), F.col("_s1"), F.col("_s2")
     # Work in hundredths: (n - m) = (100 n - h) / 100.
     numerator = (m_count * s2 * 10000 - s1 * h1 * 200 + k * h2).cast(EXACT)

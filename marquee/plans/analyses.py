@@ -46,8 +46,9 @@ def genre_share(titles: DataFrame) -> DataFrame:
     """
     counts = genre_counts(titles)
     total = counts.agg(F.sum("cnt")).scalar()
-    units = floor_div(exact("cnt") * 20000 + total, exact(total) * 2)
-    return counts.select("genre", percent_label(units).alias("percent_of_total"))
+    with_total = counts.select("genre", "cnt", total.alias("_total"))
+    units = floor_div(exact("cnt") * 20000 + exact("_total"), exact("_total") * 2)
+    return with_total.select("genre", percent_label(units).alias("percent_of_total"))
 
 
 def dominant_genre(titles: DataFrame) -> DataFrame:
