@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, catalog_stats, people, quality, views
-from marquee.sources.tables import read_titles
+from marquee.plans import analyses, catalog_stats, changes, people, quality, views
+from marquee.session import fresh_dir
+from marquee.sources.sinks import replace_table
+from marquee.sources.tables import read_changes, read_titles
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,3 +219,32 @@ def duplicate_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_titles(spark, data_dir))
+
+
+# Change feed
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_changes(spark, data_dir)
+
+
+def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.dedup_feed(_changes(spark, data_dir))
+
+
+def catalog_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the catalog and write the merged catalog table."""
+    merged = changes.apply_changes(_titles(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(merged, fresh_dir(spark, "catalog_apply_changes"))
+
+
+def deleted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.deleted_titles(_titles(spark, data_dir), _changes(spark, data_dir))
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_change_report(_changes(spark, data_dir))
+
+
+def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.snapshot_diff(_titles(spark, data_dir), _changes(spark, data_dir))
