@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analyses, catalog_stats, changes, people, quality, views
 from marquee.session import fresh_dir
+from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
-from marquee.sources.tables import read_changes, read_titles
+from marquee.sources.tables import read_changes, read_export_records, read_titles
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,3 +249,29 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot_diff(_titles(spark, data_dir), _changes(spark, data_dir))
+
+
+# Export files
+
+
+def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export_records(spark, data_dir)
+
+
+def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the latest delivery of every export file; write catalog and quarantine tables."""
+    out = fresh_dir(spark, "catalog_csv_ingest")
+    parsed = csv_export.data_records(_export_records(spark, data_dir))
+    replace_table(csv_export.quarantined(parsed), f"{out}/quarantine")
+    return replace_table(csv_export.catalog_rows(parsed), f"{out}/catalog")
+
+
+def export_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected export records with their reason, kept as a table for inspection."""
+    out = fresh_dir(spark, "export_record_quarantine")
+    parsed = csv_export.data_records(_export_records(spark, data_dir))
+    return replace_table(csv_export.quarantined(parsed), out)
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_export.file_summary(_export_records(spark, data_dir))
