@@ -12,7 +12,8 @@ from marquee.plans import analyses, catalog_stats, changes, people, quality, vie
 from marquee.session import fresh_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
-from marquee.sources.tables import read_changes, read_export_records, read_titles
+from marquee.sources.tables import read_changes, read_export_records, read_titles, table_glob
+from marquee.streaming import catalog_stream, change_counts, export_load
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,3 +276,42 @@ def export_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.file_summary(_export_records(spark, data_dir))
+
+
+# Streams. Each run keeps its tables and checkpoint in a new folder under the
+# shared folder and reads its source until all available input is processed.
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _stream_catalog(spark: SparkSession, data_dir: str, purpose: str) -> catalog_stream.CatalogTables:
+    tables = catalog_stream.CatalogTables(fresh_dir(spark, purpose))
+    catalog_stream.initialize(_titles(spark, data_dir), tables)
+    _run(catalog_stream.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
+    return tables
+
+
+def streaming_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _stream_catalog(spark, data_dir, "streaming_catalog_upsert")
+    return catalog_stream.read_catalog(spark, tables)
+
+
+def streaming_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _stream_catalog(spark, data_dir, "streaming_genre_counts")
+    return catalog_stream.read_genre_counts(spark, tables)
+
+
+def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = change_counts.ChangeCountTables(fresh_dir(spark, "daily_change_counts"))
+    _run(change_counts.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
+    return change_counts.read_counts(spark, tables)
+
+
+def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = export_load.ExportLoadTables(fresh_dir(spark, "incremental_export_load"))
+    _run(export_load.start(spark, table_glob(data_dir, "export_records"), tables, base_path=data_dir))
+    return export_load.read_catalog(spark, tables)

@@ -17,6 +17,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching the table's file or folder, for streaming sources.
+
+    File stream sources need a folder or a glob; with a glob the catalog
+    folder can serve as ``basePath``.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
