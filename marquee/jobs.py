@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, catalog_stats, changes, people, quality, views
+from marquee.plans import analyses, approximate, catalog_stats, changes, people, quality, runs, views
 from marquee.session import fresh_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
@@ -315,3 +315,35 @@ def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = export_load.ExportLoadTables(fresh_dir(spark, "incremental_export_load"))
     _run(export_load.start(spark, table_glob(data_dir, "export_records"), tables, base_path=data_dir))
     return export_load.read_catalog(spark, tables)
+
+
+# Whole-catalog runs and storage
+
+
+def genre_release_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.genre_release_sequence(_titles(spark, data_dir))
+
+
+def catalog_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store all seventeen analyses; rows written per analysis."""
+    return runs.run_analyses(_titles(spark, data_dir), fresh_dir(spark, "catalog_analysis_run"))
+
+
+def catalog_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog twice at one path; the second write replaces the first."""
+    path = fresh_dir(spark, "catalog_table_replace")
+    titles = _titles(spark, data_dir)
+    replace_table(titles, path)
+    return replace_table(titles, path)
+
+
+def approx_distinct_actors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_actors_by_country(_titles(spark, data_dir))
+
+
+def approx_release_year_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_release_year_quartiles(_titles(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_keywords(_titles(spark, data_dir))
