@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, approximate, catalog_stats, changes, people, quality, runs, views
+from marquee.plans import analyses, approximate, catalog_stats, changes, network, people, quality, runs, views
 from marquee.session import fresh_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
@@ -347,3 +347,21 @@ def approx_release_year_quartiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_keywords(_titles(spark, data_dir))
+
+
+# Co-star network
+
+
+def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.costar_components(_titles(spark, data_dir))
+
+
+def actor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.actor_pagerank(_titles(spark, data_dir))
+
+
+def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Distances from ``source``; by default from the most credited actor."""
+    titles = _titles(spark, data_dir)
+    start = source if source is not None else network.most_credited_actor(titles)
+    return network.actor_collaboration_distance(titles, start or "")
