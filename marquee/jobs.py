@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, approximate, catalog_stats, changes, network, people, quality, runs, views
+from marquee.plans import analyses, approximate, catalog_stats, changes, network, people, quality, runs, similarity, views
 from marquee.session import fresh_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
@@ -365,3 +365,7 @@ def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str
     titles = _titles(spark, data_dir)
     start = source if source is not None else network.most_credited_actor(titles)
     return network.actor_collaboration_distance(titles, start or "")
+
+
+def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_descriptions(_titles(spark, data_dir))
