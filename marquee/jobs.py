@@ -8,7 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, approximate, catalog_stats, changes, network, people, quality, runs, similarity, views
+from marquee.plans import (
+    analyses,
+    approximate,
+    catalog_stats,
+    changes,
+    genre_model,
+    network,
+    people,
+    quality,
+    runs,
+    similarity,
+    views,
+)
 from marquee.session import fresh_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
@@ -369,3 +381,9 @@ def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str
 
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_descriptions(_titles(spark, data_dir))
+
+
+def genre_from_description_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on listings not held out, keep the model, predict the held-out listings."""
+    model_path = fresh_dir(spark, "genre_model")
+    return genre_model.train_and_predict(_titles(spark, data_dir), model_path=model_path)
