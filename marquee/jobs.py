@@ -17,6 +17,7 @@ from marquee.plans import (
     network,
     people,
     quality,
+    recommendations,
     runs,
     similarity,
     views,
@@ -387,3 +388,7 @@ def genre_from_description_model(spark: SparkSession, data_dir: str) -> DataFram
     """Train on listings not held out, keep the model, predict the held-out listings."""
     model_path = fresh_dir(spark, "genre_model")
     return genre_model.train_and_predict(_titles(spark, data_dir), model_path=model_path)
+
+
+def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.title_recommendations(_titles(spark, data_dir))
