@@ -25,18 +25,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and sum of their hashes: equal for two edge sets only if these are equal."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node name reachable from each node.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), which
-    converge in a logarithmic number of rounds. After convergence every
-    edge points from a node to its component's minimum.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until no edge
+    changes, which takes a logarithmic number of rounds. Then every edge
+    points from a node to its component's minimum.
     """
     current = _cut(_both_ways(edges).filter(F.col("u") > F.col("v")).select(
         F.col("u").alias("src"), F.col("v").alias("dst")
     ).distinct())
-    for _ in range(max_rounds):
+    state = _state(current)
+    while state[0]:
         # Large star: every neighbour larger than u links to the minimum of u's neighbourhood.
         both = _both_ways(current)
         mins = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
@@ -44,30 +50,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             both.filter(F.col("v") > F.col("u"))
             .join(mins, "u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-            .filter(F.col("src") != F.col("dst"))
             .distinct()
         )
         # Small star: u and its smaller neighbours link to the minimum of those.
-        both = _both_ways(large).filter(F.col("v") < F.col("u"))
-        mins = both.groupBy("u").agg(F.min("v").alias("m"))
-        members = both.select("u", "v").unionByName(both.select("u", F.col("u").alias("v")))
+        mins = large.groupBy("src").agg(F.min("dst").alias("m"))
         small = (
-            members.join(mins, "u")
-            .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+            large.join(mins, "src")
+            .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
             .filter(F.col("src") != F.col("dst"))
             .distinct()
         )
-        small = _cut(small)
-        changed = (
-            small.join(current, ["src", "dst"], "left_anti").limit(1).count()
-            + current.join(small, ["src", "dst"], "left_anti").limit(1).count()
-        )
-        current = small
-        if changed == 0:
+        current, before = _cut(small), state
+        state = _state(current)
+        if state == before:
             break
-    pointers = _both_ways(current).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_m"))
-    return nodes.join(pointers, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("_m", "node")).alias("component")
+    return nodes.join(current.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
     )
 
 
