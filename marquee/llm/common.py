@@ -24,7 +24,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

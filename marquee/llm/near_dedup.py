@@ -6,12 +6,12 @@ high bits name, and the bin holds the smallest. An empty bin borrows from a
 full one, which the bin's own fixed random order of bins picks (optimal
 densification). Texts that agree on all bins of a band share a bucket.
 
-Within a bucket texts aren't paired with one another but with two hubs, so the
+Within a bucket texts aren't paired with one another but with a hub, so the
 candidates grow with the bucket and not with its square. Candidates are
-confirmed on the full shingle sets. A hub may miss texts that another member
-would link; so wherever a bucket still holds several components, the members
-outside its largest one are compared with the rest. Equal sets are one text in
-all of this. At 32 bands of 6 bins a pair with similarity 0.8 is missed with a
+confirmed on the full shingle sets. The hub may be unlike texts that another
+member would link. So where a cluster of buckets still holds several
+components, the texts outside its largest one are looked up in the cluster's
+shingles, block by block. Equal sets are one text in all of this. At 32 bands of 6 bins a pair with similarity 0.8 is missed with a
 chance of 6 in 100,000, and more alike pairs far less often.
 
 A null text, or one without words, has no shingles and is linked with nothing.
@@ -116,8 +116,57 @@ def _shingle_sets(source: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return stored(found.dropDuplicates(["k", "i", "node"]).select("node", shingles("text").alias("shingles")), "shingle_sets")
 
 
-def _pairs(a: str, b: str) -> list:
-    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+def _look_up(percent: int):
+    """Links from texts of one share of a cluster to texts of one block that are in other components."""
+
+    def look_up(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(block) and len(asking):
+            sizes = block.shingles.map(len).to_numpy()
+            flat, owner = np.concatenate(block.shingles.tolist()), np.repeat(np.arange(len(block)), sizes)
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], owner[order]
+            nodes, components = block.node.to_numpy(), block.component.to_numpy()
+            for node, component, shingles in zip(asking.node, asking.component, asking.shingles, strict=True):
+                low, high = (np.searchsorted(flat, shingles, side) for side in ("left", "right"))
+                n = high - low
+                hits = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                shared = np.bincount(hits, minlength=len(block))
+                alike = (100 * shared >= percent * (sizes + len(shingles) - shared)) & (components != component)
+                _, first = np.unique(components[alike], return_index=True)
+                out += [(node, other) for other in nodes[alike][first]]
+        return pd.DataFrame(out, columns=["src", "dst"])
+
+    return look_up
+
+
+def _links_left(
+    members: DataFrame, stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int,
+    block: int = 400_000, share: int = 4_000_000,
+) -> DataFrame:
+    """Links between components that share buckets, which the comparison with hubs alone can miss.
+
+    Blocks and shares hold about as many shingles as stated, which bounds a task however large its cluster is.
+    """
+    sized = sets.select("node", F.array_size("shingles").alias("size"))
+    placed = connected_components(members, stars).withColumnRenamed("component", "cluster").join(components, "node").join(sized, "node")
+    each = placed.groupBy("cluster", "component").agg(F.sum("size").alias("size"))
+    clusters = each.groupBy("cluster").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("n"),
+        F.ceil(F.sum("size") / block).alias("blocks"), F.ceil((F.sum("size") - F.max("size")) / share).alias("shares"),
+    ).filter("n > 1").drop("n")
+    split = stored(placed.join(clusters, "cluster").drop("size"), "split_clusters")
+    full = split.join(sets, "node").withColumn("h", F.xxhash64("node"))
+
+    def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1))
+        rows = rows.withColumn(own, F.pmod("h", own_count)).withColumn(other, every)
+        return rows.select(*(F.col(c).alias(c) for c in ("cluster", "block", "share", "node", "component", "shingles")))
+
+    blocks = dealt(full, "block", "blocks", "share", "shares")
+    asking = dealt(full.filter("component != main"), "share", "shares", "block", "blocks")
+    key = ["cluster", "block", "share"]
+    return blocks.groupBy(*key).cogroup(asking.groupBy(*key)).applyInPandas(_look_up(percent), "src long, dst long")
 
 
 def near_copy_groups(
@@ -142,31 +191,17 @@ def near_copy_groups(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"),
     )
-    buckets = nodes.select("node", "first_id", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(
-        F.min("node").alias("hub"), F.max("node").alias("hub2"), F.count(F.lit(1)).alias("n")
-    ).filter("n > 1").drop("n")
-    shared = stored(buckets.join(hubs, "bucket").select("bucket", "node", "hub", "hub2"), "buckets")
-    stars = shared.select("node", F.explode(F.array("hub", "hub2")).alias("hub")).filter("node != hub").select(*_pairs("node", "hub")).distinct()
-
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = stored(buckets.join(hubs, "bucket").select("node", "hub").distinct(), "stars")
+    stars = shared.filter("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     members = shared.select("node").distinct()
     sets = _shingle_sets(source, nodes.join(members, "node", "left_semi"), width)
     links = stored(_linked(stars, sets, percent), "links")
     components = connected_components(members, links)
 
-    placed = shared.select("bucket", "node").join(components, "node")
-    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")
-    ).filter("n > 1").drop("n")
-    apart = placed.join(largest, "bucket")
-    outside = apart.filter("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"))
-    left = (
-        apart.join(outside, "bucket").filter((F.col("component") != F.col("ca")) & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("a"))))
-        .select(*_pairs("node", "a")).distinct().join(stars, ["src", "dst"], "left_anti")
-    )
-    left = stored(left, "pairs_left")
-    if not left.isEmpty():
-        more = _linked(left, sets, percent)
+    more = stored(_links_left(members, stars, components, sets, percent), "links_left")
+    if not more.isEmpty():
         components = connected_components(members, links.unionByName(more))
 
     named = nodes.select("node", "first_id", "copies").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
