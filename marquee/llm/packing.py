@@ -123,7 +123,8 @@ def pack_texts(
             out["open"] = False
             yield out.assign(ids=held) if with_ids else out
         left = pd.DataFrame([(length - room, window) for room, window in windows.room], columns=["length", "window"])
-        yield left.reindex(columns=["doc_id", *names, *(["ids"] if with_ids else [])]).assign(open=True)
+        left = left.reindex(columns=["doc_id", *names]).assign(open=True)
+        yield left.assign(ids=None) if with_ids else left
 
     packed = stored(source.mapInPandas(pack, columns + (", ids array<int>" if with_ids else "")), "packed")
     still_open = packed.filter("open").select("window", F.col("length").alias("used"))
