@@ -69,10 +69,12 @@ def train(titles: DataFrame, **params) -> PipelineModel:
 
 def predict_held_out(model: PipelineModel, titles: DataFrame) -> DataFrame:
     """One prediction per held-out show id: its rows' most frequent predicted genre."""
-    labels = model.stages[5].labels
+    label = next(s for s in model.stages if s.hasParam("outputCol") and s.getOutputCol() == "label")
+    # The true genre isn't needed to predict one, and held-out listings may lack it or have a new one.
+    scorer = PipelineModel([s for s in model.stages if s is not label])
     rows = _features(titles).filter(F.col("held_out"))
-    scored = model.transform(rows)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels).transform(scored)
+    scored = scorer.transform(rows)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=label.labels).transform(scored)
     votes = named.groupBy("show_id", "predicted_genre").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("show_id").orderBy(F.desc("_n"), F.asc("predicted_genre"))
     return votes.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("show_id", "predicted_genre")

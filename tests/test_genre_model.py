@@ -31,3 +31,13 @@ def test_held_out_accuracy(spark, data_root):
     baseline = _accuracy(predictions.select("show_id", F.lit(top).alias("predicted_genre")), truth)
     assert _accuracy(predictions, truth) >= baseline + 0.10
     assert PipelineModel.load(path).stages
+
+
+def test_held_out_listings_without_a_known_genre_are_predicted(spark, data_root):
+    titles = read_titles(spark, f"{data_root}/sf0.001")
+    changed = titles.withColumn("listed_in", F.when(
+        genre_model.is_held_out(), F.when(F.length("show_id") % 2 == 0, F.lit("Unheard Of"))
+    ).otherwise(F.col("listed_in")))
+    predictions = genre_model.train_and_predict(changed)
+    held = titles.filter(genre_model.is_held_out()).select("show_id").distinct()
+    assert predictions.select("show_id").exceptAll(held).isEmpty() and predictions.count() == held.count()
