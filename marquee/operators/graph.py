@@ -9,6 +9,8 @@ one round and plans stay small.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """``(node, pagerank)`` by power iteration; values sum to 1.
 
@@ -93,7 +94,7 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
     ranks = _cut(ranked_nodes.withColumn("r", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    while True:
         spread = ranks.filter("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         flow = (
             weighted.join(ranks.select(F.col("node").alias("u"), "r"), "u")
@@ -110,7 +111,7 @@ def pagerank(
     return ranks.select("node", F.col("r").alias("pagerank"))
 
 
-def bfs_distances(memberships: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
+def bfs_distances(memberships: DataFrame, source: str) -> DataFrame:
     """``(node, distance)``: fewest hops from ``source`` over shared groups.
 
     ``memberships`` holds ``(group, node)``: two nodes are adjacent when they
@@ -120,7 +121,7 @@ def bfs_distances(memberships: DataFrame, source: str, max_rounds: int = 1000) -
     members = _cut(memberships.select("group", "node").distinct())
     reached = _cut(members.filter(F.col("node") == source).select("node").distinct().withColumn("distance", F.lit(0)))
     frontier = reached
-    for step in range(1, max_rounds + 1):
+    for step in itertools.count(1):
         groups = members.join(frontier.select("node"), "node", "left_semi").select("group").distinct()
         candidates = members.join(groups, "group", "left_semi").select("node").distinct()
         nxt = _cut(candidates.join(reached, "node", "left_anti").withColumn("distance", F.lit(step)))
