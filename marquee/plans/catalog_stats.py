@@ -98,9 +98,9 @@ def yearly_addition_growth(titles: DataFrame) -> DataFrame:
 
 def movie_duration_histogram(titles: DataFrame) -> DataFrame:
     """Movies per ten-minute bin of running time (``N min`` durations only)."""
-    minutes = F.regexp_extract("duration", r"^([0-9]+) min$", 1).try_cast("int")
+    minutes = F.regexp_extract("duration", r"^([0-9]+) min\z", 1).try_cast("int")
     rows = titles.filter(
-        (F.col("type") == MOVIE) & F.col("duration").rlike(r"^[0-9]+ min$")
+        (F.col("type") == MOVIE) & F.col("duration").rlike(r"^[0-9]+ min\z")
     ).select(minutes.alias("_m"))
     return rows.groupBy(((F.col("_m") / 10).cast("int") * 10).alias("bin_start")).agg(
         _count().alias("movies")
@@ -109,7 +109,7 @@ def movie_duration_histogram(titles: DataFrame) -> DataFrame:
 
 def season_count_distribution(titles: DataFrame) -> DataFrame:
     """TV shows per number of seasons (``1 Season`` / ``N Seasons`` only)."""
-    valid = (F.col("duration") == "1 Season") | F.col("duration").rlike(r"^[0-9]+ Seasons$")
+    valid = (F.col("duration") == "1 Season") | F.col("duration").rlike(r"^[0-9]+ Seasons\z")
     seasons = F.split_part(F.col("duration"), F.lit(" "), F.lit(1)).try_cast("int")
     rows = titles.filter((F.col("type") == TV_SHOW) & valid).select(seasons.alias("seasons"))
     return rows.groupBy("seasons").agg(_count().alias("shows"))

@@ -34,9 +34,9 @@ NA_MARKERS = [
 _QUOTED = r'"(?:[^"]|"")*+"'
 _UNQUOTED = r'[^",][^,]*+'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED}|)"
-RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 FIELD_PATTERN = rf",({_QUOTED}|{_UNQUOTED}|)"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 BOM = "\ufeff"
 
 UNPARSEABLE = "unparseable"
