@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from marquee.schema import CATALOG_COLUMNS
 
 VALUE_COLUMNS = [c for c in CATALOG_COLUMNS if c != "show_id"]
-UPSERT = "upsert"
 DELETE = "delete"
 
 
@@ -56,7 +55,7 @@ def apply_changes(titles: DataFrame, changes: DataFrame) -> DataFrame:
     base = titles.select(*CATALOG_COLUMNS).distinct()
     winners = winning_events(changes)
     untouched = base.join(winners.select("show_id"), "show_id", "left_anti")
-    upserts = winners.filter(F.col("op") == UPSERT).select(*CATALOG_COLUMNS)
+    upserts = winners.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS)
     return untouched.unionByName(upserts)
 
 
@@ -101,7 +100,7 @@ def snapshot_diff(titles: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("show_id")
         .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.struct(*VALUE_COLUMNS)).alias("_row"))
     )
-    after_row = F.when(F.col("op") == UPSERT, F.struct(*VALUE_COLUMNS))
+    after_row = F.when(F.col("op") != DELETE, F.struct(*VALUE_COLUMNS))
     joined = winners.select("show_id", after_row.alias("_after")).join(before, "show_id", "left")
     had, has = F.coalesce(F.col("_rows"), F.lit(0)) > 0, F.col("_after").isNotNull()
     same = (F.col("_rows") == 1) & F.col("_row").eqNullSafe(F.col("_after"))

@@ -31,7 +31,7 @@ from marquee.operators.partition_merge import (
     read_live,
     read_partitions,
 )
-from marquee.plans.changes import UPSERT, VALUE_COLUMNS, normalized_op
+from marquee.plans.changes import DELETE, VALUE_COLUMNS, normalized_op
 from marquee.schema import CATALOG_COLUMNS, CHANGES_SCHEMA, TITLES_SCHEMA
 
 CATALOG_TABLE_SCHEMA = T.StructType(TITLES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
@@ -105,7 +105,7 @@ def apply_winners(winners: DataFrame, tables: CatalogTables) -> None:
         touched = w.select("bucket").distinct()
         current = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched)
         kept = current.filter(F.col("show_id").isNotNull()).join(w.select("show_id"), "show_id", "left_anti")
-        upserts = w.filter(F.col("op") == UPSERT).select(*CATALOG_COLUMNS, "bucket")
+        upserts = w.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS, "bucket")
         overwrite_partitions(kept.unionByName(upserts), tables.catalog, "bucket", touched, "show_id")
         fresh = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched)
         counts = _bucket_genre_counts(fresh.filter(F.col("show_id").isNotNull()))
