@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import in_fold, stored
 
-#: Words and pairs are told apart by the last bit of their hash.
+#: Hashes have 56 bits, which sorted arrays of them hold in five bytes each. The last bit tells words and pairs apart.
 END, BEGIN = np.uint64(2), np.uint64(4)
 ODD = np.uint64(1)
 #: The block number under which shards send their part of the corpus totals.
@@ -57,14 +57,14 @@ def _words(text: str) -> np.ndarray:
     """Hashes of a text's lower-cased words and of its end."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.append(hashes & ~ODD, END)
+    return np.append((hashes >> np.uint64(8)) & ~ODD, END)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
     """A hash for each word with its predecessor; the first word's is the beginning of the text."""
     before = np.concatenate([[BEGIN], words[:-1]]) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (before ^ (before >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) + words * np.uint64(0x94D049BB133111EB)
-    return (mixed ^ (mixed >> np.uint64(31))) | ODD
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(8)) | ODD
 
 
 def _block_keys(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +88,7 @@ def _ask(shards: int):
             n = np.bincount(word_at, weight, len(keys)) + np.bincount(pair_at, weight, len(keys))
             n[np.searchsorted(keys, BEGIN)] = part.sum()
             counts.append(n.astype(np.uint32))
-        owner = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        owner = ((keys >> np.uint64(24)) * np.uint64(shards)) >> np.uint64(32)
         bounds = np.searchsorted(owner, np.arange(shards + 1))
         rows = []
         for shard, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
@@ -109,12 +109,13 @@ def _answer(asked: pd.DataFrame) -> pd.DataFrame:
         np.bincount(place, np.concatenate([_from_planes(c, np.uint32) for c in asked[kind]]), len(distinct))
         for kind in ("fit", "tune")
     ]
-    fit, every = sums[0].astype(np.uint32), (sums[0] + sums[1]).astype(np.uint32)
+    fit, tune = (n.astype(np.uint32) for n in sums)
+    every = fit + tune
     word = ((distinct & ODD) == 0) & (distinct != BEGIN)
     totals = [x for n in (every, fit) for x in (int(n[word].sum(dtype=np.int64)), int((n[word] > 0).sum()))]
     out = pd.DataFrame({
         "block": asked.block, "shard": asked.shard,
-        "every": [_planes(x) for x in np.split(every[place], sizes)], "fit": [_planes(x) for x in np.split(fit[place], sizes)],
+        "every": [_planes(x) for x in np.split(every[place], sizes)], "tune": [_planes(x) for x in np.split(tune[place], sizes)],
     })
     out[["n_all", "v_all", "n_fit", "v_fit"]] = 0
     total = pd.DataFrame([(TOTALS, asked.shard.iloc[0], b"", b"", *totals)], columns=out.columns)
@@ -129,12 +130,12 @@ def _join_counts(columns: list[str]):
             return answers.groupby("block")[["n_all", "v_all", "n_fit", "v_fit"]].sum().reindex(columns=columns)
         words, keys, word_at, pair_at = _block_keys(block.text.tolist())
         answers = answers.sort_values("shard")
-        counts = {k: np.concatenate([_from_planes(c, np.uint32) for c in answers[k]]) for k in ("every", "fit")}
+        counts = {k: np.concatenate([_from_planes(c, np.uint32) for c in answers[k]]) for k in ("every", "tune")}
+        every, fit = counts["every"], counts["every"] - counts["tune"]
         begin = np.searchsorted(keys, BEGIN)
         ends = np.cumsum([0, *map(len, words)])
         rows = []
         for row, a, b in zip(block.itertuples(), ends, ends[1:], strict=False):
-            every, fit = counts["every"], counts["fit"]
             tuning = [_planes(fit[at[a:b]]) for at in (word_at, pair_at)] if row.tune and not row.held_out else [None, None]
             rows.append((
                 row.doc_id, row.held_out, row.tune, b - a, _planes(every[word_at[a:b]]), _planes(every[pair_at[a:b]]),
@@ -147,7 +148,7 @@ def _join_counts(columns: list[str]):
 
 def corpus_counts(
     docs: DataFrame, held_out: Column, tune: Column, doc_id: str = "doc_id", text: str = "text",
-    block_bytes: int = 16 << 20, shard_bytes: int = 8 << 20,
+    block_bytes: int = 8 << 20, shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """For each text the training counts of all its words and pairs, stored; see ``COUNTS_SCHEMA``.
 
@@ -163,7 +164,7 @@ def corpus_counts(
     schema = COUNTS_SCHEMA.format(source.schema["doc_id"].dataType.simpleString())
     asked = source.groupBy("block").applyInPandas(_ask(shards), "shard int, block int, keys binary, fit binary, tune binary")
     answers = asked.groupBy("shard").applyInPandas(
-        _answer, "block int, shard int, every binary, fit binary, n_all long, v_all long, n_fit long, v_fit long"
+        _answer, "block int, shard int, every binary, tune binary, n_all long, v_all long, n_fit long, v_fit long"
     )
     names = [c.split()[0] for c in schema.split(", ")]
     joined = source.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_join_counts(names), schema)
