@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bits in a key bitmap: 16 MB, however many keys are marked.
+BITMAP_BITS = 1 << 27
+
+
+def maybe_among(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test that is true for every value that ``keys`` has in ``key``, and false for most others.
+
+    One bit stands for a hash of the value, so the bitmap has a fixed size and
+    can go to every task. A join of the rows that pass settles the rest; rows
+    that don't pass need no shuffle.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    words = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")
+    ).toPandas()
+    bitmap = np.zeros(BITMAP_BITS // 32, np.uint32)
+    bitmap[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def marked(bits: pd.Series) -> pd.Series:
+        bits = bits.to_numpy(np.int64)
+        return pd.Series((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & np.uint32(1) == 1)
+
+    return lambda value: marked(F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)))
+
+
 def runs_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to ``most`` at the most, or that hold one larger item."""
     start, total = 0, 0

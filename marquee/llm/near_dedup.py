@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, stored
+from marquee.llm.common import free_name, maybe_among, stored
 from marquee.operators.graph import connected_components
 
 GOLDEN, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -111,8 +111,8 @@ def _shingle_sets(source: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts])
 
-    rows = nodes.select("node", F.col("row.text_key").alias("k"), F.col("row.doc_id").alias("i"))
-    found = source.join(rows, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i")))
+    rows = stored(nodes.select("node", F.col("row.text_key").alias("k"), F.col("row.doc_id").alias("i")), "looked_up")
+    found = source.filter(maybe_among(rows, "k")(F.col("text_key"))).join(rows, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i")))
     return stored(found.dropDuplicates(["k", "i", "node"]).select("node", shingles("text").alias("shingles")), "shingle_sets")
 
 
@@ -221,7 +221,10 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     dropped = near_copy_groups(docs, doc_id, text, **how).filter("not kept")
     key, other = free_name(docs, "text_key"), free_name(docs, "dropped_id")
-    dropped = dropped.select(F.col("text_key").alias(key), F.col("doc_id").alias(other)).distinct()
+    dropped = stored(dropped.select(F.col("text_key").alias(key), F.col("doc_id").alias(other)).distinct(), "dropped")
     keyed = docs.withColumn(key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     same = (keyed[key] == dropped[key]) & keyed[doc_id].cast("long").eqNullSafe(dropped[other])
-    return keyed.join(dropped, same, "left_anti").drop(key)
+    maybe = free_name(keyed, "maybe_dropped")
+    keyed = keyed.withColumn(maybe, maybe_among(dropped, key)(F.col(key)))
+    left = keyed.filter(F.col(maybe)).join(dropped, same, "left_anti")
+    return keyed.filter(~F.col(maybe)).unionByName(left).drop(key, maybe)
