@@ -12,6 +12,7 @@ from marquee.plans import (
     analyses,
     approximate,
     catalog_stats,
+    catalog_tables,
     changes,
     genre_model,
     network,
@@ -19,6 +20,7 @@ from marquee.plans import (
     quality,
     recommendations,
     runs,
+    search,
     similarity,
     views,
 )
@@ -275,7 +277,8 @@ def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the latest delivery of every export file; write catalog and quarantine tables."""
     out = fresh_dir(spark, "catalog_csv_ingest")
-    parsed = csv_export.data_records(_export_records(spark, data_dir))
+    # Stored once parsed, as two tables are made from it.
+    parsed = replace_table(csv_export.data_records(_export_records(spark, data_dir)), f"{out}/parsed")
     replace_table(csv_export.quarantined(parsed), f"{out}/quarantine")
     return replace_table(csv_export.catalog_rows(parsed), f"{out}/catalog")
 
@@ -392,3 +395,43 @@ def genre_from_description_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.title_recommendations(_titles(spark, data_dir))
+
+
+# Whole-catalog tables and search
+
+
+def catalog_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the catalog's views for SQL and list them."""
+    return views.describe_views(_titles(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all versions of all listings with the periods in which they were valid."""
+    history = catalog_tables.listing_history(_titles(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(history, fresh_dir(spark, "listing_history"))
+
+
+def catalog_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one current catalog from loaded rows, exports and changes, and the rejected export records."""
+    out = fresh_dir(spark, "catalog_consolidation")
+    parsed = catalog_tables.without_id(csv_export.data_records(_export_records(spark, data_dir)))
+    parsed = replace_table(parsed, f"{out}/parsed")
+    replace_table(csv_export.quarantined(parsed), f"{out}/quarantine")
+    exported = csv_export.catalog_rows(parsed, keep=["received_at", "record_id"])
+    merged = catalog_tables.consolidate(_titles(spark, data_dir), exported, _changes(spark, data_dir))
+    return replace_table(merged, f"{out}/catalog")
+
+
+def catalog_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed catalog, and the dates and durations that could not be read."""
+    out = fresh_dir(spark, "catalog_clean_build")
+    cleaned = replace_table(catalog_tables.clean_catalog(_titles(spark, data_dir)), f"{out}/catalog")
+    replace_table(catalog_tables.unreadable(cleaned), f"{out}/unreadable")
+    return cleaned.drop("date_text", "duration_text")
+
+
+def catalog_search(spark: SparkSession, data_dir: str, phrase: str = "haunted island detective") -> DataFrame:
+    """Store the catalog's search index and rank its listings by relevance to ``phrase``."""
+    path = fresh_dir(spark, "catalog_search")
+    search.build_index(_titles(spark, data_dir), path)
+    return search.search(spark, path, phrase)

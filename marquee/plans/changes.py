@@ -48,13 +48,13 @@ def winning_events(changes: DataFrame) -> DataFrame:
 def apply_changes(titles: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog after the feed: winners replace all rows of their listing.
 
-    Exact repeated rows are removed first. A winning delete leaves no row; a
+    Exact repeated rows are removed. A winning delete leaves no row; a
     winning upsert leaves exactly the event's row; listings without events
     keep their rows, and new listings with a winning upsert are added.
     """
-    base = titles.select(*CATALOG_COLUMNS).distinct()
     winners = winning_events(changes)
-    untouched = base.join(winners.select("show_id"), "show_id", "left_anti")
+    # Repeats share their show_id, so removing them after the join needs no second shuffle.
+    untouched = titles.select(*CATALOG_COLUMNS).join(winners.select("show_id"), "show_id", "left_anti").distinct()
     upserts = winners.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS)
     return untouched.unionByName(upserts)
 
@@ -95,8 +95,8 @@ def snapshot_diff(titles: DataFrame, changes: DataFrame) -> DataFrame:
     winners = winning_events(changes)
     before = (
         titles.select(*CATALOG_COLUMNS)
-        .distinct()
         .join(winners.select("show_id"), "show_id", "left_semi")
+        .distinct()
         .groupBy("show_id")
         .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.struct(*VALUE_COLUMNS)).alias("_row"))
     )

@@ -8,6 +8,8 @@ exposes them to ``spark.sql`` under their names.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,3 +115,19 @@ def register_views(titles: DataFrame) -> None:
     country_genres(titles).createOrReplaceTempView("country_genres")
     director_credits(titles).createOrReplaceTempView("director_credits")
     rating_details(titles).createOrReplaceTempView("rating_details")
+
+
+VIEWS = ["genre_counts", "yearly_releases", "country_genres", "director_credits", "rating_details"]
+
+
+def describe_views(titles: DataFrame) -> DataFrame:
+    """Register the five views and list each with its number of rows and its columns."""
+    register_views(titles)
+    spark = titles.sparkSession
+    rows = [
+        spark.sql(f"SELECT '{view}' AS view, count(*) AS row_count FROM {view}").withColumn(
+            "column_names", F.array(*map(F.lit, spark.table(view).columns))
+        )
+        for view in VIEWS
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
