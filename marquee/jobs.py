@@ -294,8 +294,9 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.file_summary(_export_records(spark, data_dir))
 
 
-# Streams. Each run keeps its tables and checkpoint in a new folder under the
-# shared folder and reads its source until all available input is processed.
+# Streams. Each run reads its source until all available input is processed. Its
+# tables and checkpoint are in ``target``, where a later run takes up the work; by
+# default that is a new folder under the shared folder.
 
 
 def _run(query) -> None:
@@ -304,31 +305,31 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _stream_catalog(spark: SparkSession, data_dir: str, purpose: str) -> catalog_stream.CatalogTables:
-    tables = catalog_stream.CatalogTables(fresh_dir(spark, purpose))
+def _stream_catalog(spark: SparkSession, data_dir: str, target: str) -> catalog_stream.CatalogTables:
+    tables = catalog_stream.CatalogTables(target)
     catalog_stream.initialize(_titles(spark, data_dir), tables)
     _run(catalog_stream.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
     return tables
 
 
-def streaming_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _stream_catalog(spark, data_dir, "streaming_catalog_upsert")
+def streaming_catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    tables = _stream_catalog(spark, data_dir, target or fresh_dir(spark, "streaming_catalog_upsert"))
     return catalog_stream.read_catalog(spark, tables)
 
 
-def streaming_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _stream_catalog(spark, data_dir, "streaming_genre_counts")
+def streaming_genre_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    tables = _stream_catalog(spark, data_dir, target or fresh_dir(spark, "streaming_genre_counts"))
     return catalog_stream.read_genre_counts(spark, tables)
 
 
-def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = change_counts.ChangeCountTables(fresh_dir(spark, "daily_change_counts"))
+def daily_change_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    tables = change_counts.ChangeCountTables(target or fresh_dir(spark, "daily_change_counts"))
     _run(change_counts.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
     return change_counts.read_counts(spark, tables)
 
 
-def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = export_load.ExportLoadTables(fresh_dir(spark, "incremental_export_load"))
+def incremental_export_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    tables = export_load.ExportLoadTables(target or fresh_dir(spark, "incremental_export_load"))
     _run(export_load.start(spark, table_glob(data_dir, "export_records"), tables, base_path=data_dir))
     return export_load.read_catalog(spark, tables)
 

@@ -2,19 +2,26 @@
 
 Incremental jobs keep their tables partitioned by a bucket (a hash of the
 key) or a date. Each batch reads the partitions it affects, computes their
-new contents and writes them back with dynamic partition overwrite: Spark
-stages the new files and swaps the affected partition folders in at job
-commit, so a failed batch leaves the previous contents, and re-running a
-batch produces the same partitions again.
-
-A partition whose new contents are empty would not be replaced by a dynamic
-overwrite, so every affected partition also receives one *placeholder* row:
-the partition value with NULL in the table's key column. ``read_live``
-drops placeholders; tables written here must never hold a real NULL key.
+new contents and writes them to a version folder of its own; nothing is
+overwritten in place. A partition's contents are those of the latest version
+that has it. A batch may write several tables under one root. It ends by
+marking its version as committed, and readers ignore later versions. So an
+interrupted batch leaves the previous contents of all tables, and running it
+again replaces only what it had begun to write.
+
+A partition whose new contents are empty must still replace the earlier
+ones, so every affected partition also receives one *placeholder* row: the
+partition value with NULL in the table's key column. ``read_live`` drops
+placeholders; tables written here must never hold a real NULL key.
+
+Earlier versions stay on disk. They serve readers that started before the
+latest commit and can be expired by the storage's retention rules once a
+later version has all of their partitions.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,46 +33,57 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
+def commit(spark: SparkSession, root: str, version: int) -> None:
+    """Make ``version`` of all tables under ``root`` the current one."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/version={version}")
+
+
+def committed_version(spark: SparkSession, root: str) -> int | None:
+    """The current version of the tables under ``root``; None before the first commit."""
+    try:
+        return spark.read.parquet(f"{root}/commits").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _as_of(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, version: int) -> DataFrame:
+    """The table's rows, placeholders included, as ``version`` left them."""
+    stored = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    rows = spark.read.schema(stored).parquet(path).filter(F.col("version") <= version)
+    latest = rows.groupBy(partition_col).agg(F.max("version").alias("version"))
+    # One row per partition of the table.
+    return rows.join(F.broadcast(latest), [partition_col, "version"], "left_semi").select(*schema.names)
+
+
 def read_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, touched: DataFrame
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, touched: DataFrame, version: int
 ) -> DataFrame:
-    """Current rows (placeholders included) of the partitions listed in ``touched``.
+    """Rows (placeholders included) of the partitions in ``touched``, as ``version`` left them.
 
     The semi-join on the partition column lets Spark prune partitions that
     the batch does not touch.
     """
-    current = spark.read.schema(schema).parquet(path)
+    current = _as_of(spark, path, schema, partition_col, version)
     return current.join(F.broadcast(touched.select(partition_col).distinct()), partition_col, "left_semi")
 
 
-def overwrite_partitions(
-    rows: DataFrame, path: str, partition_col: str, touched: DataFrame, key: str
-) -> None:
-    """Make ``rows`` the whole contents of every partition listed in ``touched``."""
+def write_partitions(rows: DataFrame, path: str, partition_col: str, touched: DataFrame, version: int) -> None:
+    """Make ``rows`` the whole contents, from ``version`` on, of every partition listed in ``touched``."""
     placeholders = touched.select(partition_col).distinct()
     for field in rows.schema.fields:
         if field.name != partition_col:
             placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
-    out = rows.unionByName(placeholders.select(*rows.columns))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def read_live(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
-    """All real rows of a table written by ``overwrite_partitions``."""
-    return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull())
+    create_table(rows.unionByName(placeholders.select(*rows.columns)), path, partition_col, version)
 
 
-def create_table(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Write the first version of a partitioned table, replacing any earlier one."""
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+def read_live(spark: SparkSession, root: str, path: str, schema: T.StructType, partition_col: str, key: str) -> DataFrame:
+    """All real rows of a table under ``root``, as of its last commit."""
+    version = committed_version(spark, root)
+    return _as_of(spark, path, schema, partition_col, -1 if version is None else version).filter(F.col(key).isNotNull())
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
-    """Create an empty partitioned table at ``path`` unless one is already there."""
-    empty = spark.createDataFrame([], schema)
-    empty.write.mode("ignore").partitionBy(partition_col).parquet(path)
+def create_table(rows: DataFrame, path: str, partition_col: str, version: int = 0) -> None:
+    """Write one version of a partitioned table, replacing what an interrupted run left of it."""
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/version={version}")

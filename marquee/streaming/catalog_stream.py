@@ -10,8 +10,8 @@ or removed by a delete. The same batch also recomputes the genre tag counts
 of those buckets, so genre counts of the live catalog stay current.
 
 Restarts resume from the checkpoint: offsets and state are committed by
-Spark, and re-running an interrupted batch rewrites the same buckets with
-the same result.
+Spark. Each batch writes a new version of its buckets and commits it last, so
+an interrupted batch changes nothing and is run again.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.lists import split_list
 from marquee.operators.partition_merge import (
     bucket_of,
+    commit,
+    committed_version,
     create_table,
-    overwrite_partitions,
     read_live,
     read_partitions,
+    write_partitions,
 )
 from marquee.plans.changes import DELETE, VALUE_COLUMNS, normalized_op
 from marquee.schema import CATALOG_COLUMNS, CHANGES_SCHEMA, TITLES_SCHEMA
@@ -75,14 +77,16 @@ def _bucket_genre_counts(rows: DataFrame) -> DataFrame:
 
 
 def initialize(titles: DataFrame, tables: CatalogTables) -> None:
-    """Write the starting catalog (exact repeats removed) and its genre counts."""
+    """Write the starting catalog (exact repeats removed) and its genre counts, unless they are there."""
+    spark = titles.sparkSession
+    if committed_version(spark, tables.root) is not None:
+        return
     base = titles.select(*CATALOG_COLUMNS).distinct().withColumn(
         "bucket", bucket_of("show_id", tables.buckets)
     )
     create_table(base, tables.catalog, "bucket")
-    spark = titles.sparkSession
-    create_table(_bucket_genre_counts(read_live(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "show_id")),
-                 tables.genre_counts, "bucket")
+    create_table(_bucket_genre_counts(base), tables.genre_counts, "bucket")
+    commit(spark, tables.root, 0)
 
 
 def winner_updates(changes: DataFrame) -> DataFrame:
@@ -96,20 +100,21 @@ def winner_updates(changes: DataFrame) -> DataFrame:
     return changes.groupBy("show_id").agg(F.max(event).alias("_e"))
 
 
-def apply_winners(winners: DataFrame, tables: CatalogTables) -> None:
-    """Rewrite the buckets of ``winners`` (``show_id, _e``) in the catalog table."""
+def apply_winners(winners: DataFrame, tables: CatalogTables, version: int) -> None:
+    """Write the next ``version`` of the buckets that ``winners`` (``show_id, _e``) fall in."""
     spark = winners.sparkSession
     w = winners.select("show_id", "_e.*").withColumn("bucket", bucket_of("show_id", tables.buckets))
     w = w.persist()
     try:
         touched = w.select("bucket").distinct()
-        current = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched)
+        current = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version - 1)
         kept = current.filter(F.col("show_id").isNotNull()).join(w.select("show_id"), "show_id", "left_anti")
         upserts = w.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS, "bucket")
-        overwrite_partitions(kept.unionByName(upserts), tables.catalog, "bucket", touched, "show_id")
-        fresh = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched)
+        write_partitions(kept.unionByName(upserts), tables.catalog, "bucket", touched, version)
+        fresh = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version)
         counts = _bucket_genre_counts(fresh.filter(F.col("show_id").isNotNull()))
-        overwrite_partitions(counts, tables.genre_counts, "bucket", touched, "genre")
+        write_partitions(counts, tables.genre_counts, "bucket", touched, version)
+        commit(spark, tables.root, version)
     finally:
         w.unpersist()
 
@@ -136,7 +141,7 @@ def start(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", tables.checkpoint)
-        .foreachBatch(lambda batch, _batch_id: apply_winners(batch, tables))
+        .foreachBatch(lambda batch, batch_id: apply_winners(batch, tables, batch_id + 1))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -144,10 +149,10 @@ def start(
 
 def read_catalog(spark: SparkSession, tables: CatalogTables) -> DataFrame:
     """The current catalog, twelve columns."""
-    return read_live(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "show_id").select(*CATALOG_COLUMNS)
+    return read_live(spark, tables.root, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", "show_id").select(*CATALOG_COLUMNS)
 
 
 def read_genre_counts(spark: SparkSession, tables: CatalogTables) -> DataFrame:
     """Genre tag counts of the current catalog, one row per genre with a positive count."""
-    counts = read_live(spark, tables.genre_counts, GENRE_COUNTS_SCHEMA, "genre")
+    counts = read_live(spark, tables.root, tables.genre_counts, GENRE_COUNTS_SCHEMA, "bucket", "genre")
     return counts.groupBy("genre").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") > 0)

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.partition_merge import ensure_table, overwrite_partitions, read_live, read_partitions
+from marquee.operators.partition_merge import (
+    commit,
+    committed_version,
+    create_table,
+    read_live,
+    read_partitions,
+    write_partitions,
+)
 from marquee.plans.changes import normalized_op
 from marquee.schema import CHANGES_SCHEMA
 
@@ -63,27 +70,28 @@ def event_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, tables: ChangeCountTables) -> None:
-    """Merge one batch of events into the event and count tables."""
+def merge_batch(batch: DataFrame, tables: ChangeCountTables, version: int) -> None:
+    """Merge one batch of events into the event and count tables, as their next ``version``."""
     spark = batch.sparkSession
     events = batch.dropDuplicates(["change_id"]).persist()
     try:
         touched = events.select("change_date").distinct()
-        current = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched)
+        current = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched, version - 1)
         merged = (
             current.filter(F.col("change_id").isNotNull())
             .unionByName(events)
             .dropDuplicates(["change_id"])
         )
-        overwrite_partitions(merged, tables.events, "change_date", touched, "change_id")
-        fresh = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched)
+        write_partitions(merged, tables.events, "change_date", touched, version)
+        fresh = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched, version)
         counts = (
             fresh.filter(F.col("change_id").isNotNull())
             .groupBy("change_date", "op")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("show_id").alias("shows"))
             .select("op", "events", "shows", "change_date")
         )
-        overwrite_partitions(counts, tables.counts, "change_date", touched, "op")
+        write_partitions(counts, tables.counts, "change_date", touched, version)
+        commit(spark, tables.root, version)
     finally:
         events.unpersist()
 
@@ -101,8 +109,10 @@ def start(
     ``base_path`` names the folder above ``changes_path`` when that is a
     single file or a glob.
     """
-    ensure_table(spark, tables.events, EVENTS_SCHEMA, "change_date")
-    ensure_table(spark, tables.counts, COUNTS_SCHEMA, "change_date")
+    if committed_version(spark, tables.root) is None:
+        create_table(spark.createDataFrame([], EVENTS_SCHEMA), tables.events, "change_date")
+        create_table(spark.createDataFrame([], COUNTS_SCHEMA), tables.counts, "change_date")
+        commit(spark, tables.root, 0)
     reader = spark.readStream.schema(CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -111,7 +121,7 @@ def start(
     rows = event_rows(reader.parquet(changes_path))
     writer = (
         rows.writeStream.option("checkpointLocation", tables.checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_batch(batch, tables))
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, tables, batch_id + 1))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -119,6 +129,6 @@ def start(
 
 def read_counts(spark: SparkSession, tables: ChangeCountTables) -> DataFrame:
     """Events and distinct listings per (change_date, op)."""
-    return read_live(spark, tables.counts, COUNTS_SCHEMA, "op").select(
+    return read_live(spark, tables.root, tables.counts, COUNTS_SCHEMA, "change_date", "op").select(
         "change_date", "op", "events", "shows"
     )

@@ -21,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.partition_merge import (
     bucket_of,
-    ensure_table,
-    overwrite_partitions,
+    commit,
+    committed_version,
+    create_table,
     read_live,
     read_partitions,
+    write_partitions,
 )
 from marquee.schema import CATALOG_COLUMNS, EXPORT_RECORDS_SCHEMA, TITLES_SCHEMA
 from marquee.sources.csv_export import catalog_rows, latest_deliveries, parse_records
@@ -79,37 +81,38 @@ class ExportLoadTables:
         return f"{self.root}/_checkpoint"
 
 
-def merge_batch(batch: DataFrame, tables: ExportLoadTables) -> None:
-    """Merge one batch of export records and rebuild the touched buckets."""
+def merge_batch(batch: DataFrame, tables: ExportLoadTables, version: int) -> None:
+    """Merge one batch of export records and write the next ``version`` of the touched buckets."""
     spark = batch.sparkSession
     records = batch.withColumn(BUCKET, bucket_of("file_name", tables.buckets)).persist()
     try:
         touched = records.select(BUCKET).distinct()
         live = F.col("file_name").isNotNull()
 
-        seen = read_partitions(spark, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, touched).filter(live)
+        seen = read_partitions(spark, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, touched, version - 1).filter(live)
         deliveries = (
             seen.select("file_name", "received_at", BUCKET)
             .unionByName(records.select("file_name", "received_at", BUCKET))
             .distinct()
         )
-        current = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched).filter(live)
+        current = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched, version - 1).filter(live)
         kept = latest_deliveries(current.unionByName(records).dropDuplicates(["record_id"]))
-        overwrite_partitions(kept, tables.records, BUCKET, touched, "file_name")
+        write_partitions(kept, tables.records, BUCKET, touched, version)
 
         latest = deliveries.groupBy("file_name").agg(F.max("received_at").alias("_latest"))
         log = deliveries.join(latest, "file_name").select(
             "file_name", "received_at", (F.col("received_at") == F.col("_latest")).alias("is_current"), BUCKET
         )
-        overwrite_partitions(log, tables.deliveries, BUCKET, touched, "file_name")
+        write_partitions(log, tables.deliveries, BUCKET, touched, version)
 
-        fresh = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched).filter(live)
+        fresh = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched, version).filter(live)
         parsed = parse_records(fresh.filter(F.col("record_no") > 0))
-        overwrite_partitions(catalog_rows(parsed, keep=["file_name", BUCKET]), tables.catalog, BUCKET, touched, "file_name")
+        write_partitions(catalog_rows(parsed, keep=["file_name", BUCKET]), tables.catalog, BUCKET, touched, version)
         rejected = parsed.filter(F.col("reason").isNotNull()).select(
             "record_id", "file_name", "record_no", "reason", BUCKET
         )
-        overwrite_partitions(rejected, tables.quarantine, BUCKET, touched, "file_name")
+        write_partitions(rejected, tables.quarantine, BUCKET, touched, version)
+        commit(spark, tables.root, version)
     finally:
         records.unpersist()
 
@@ -127,10 +130,13 @@ def start(
     ``base_path`` names the folder above ``records_path`` when that is a
     single file or a glob.
     """
-    ensure_table(spark, tables.records, RECORDS_SCHEMA, BUCKET)
-    ensure_table(spark, tables.catalog, CATALOG_SCHEMA, BUCKET)
-    ensure_table(spark, tables.quarantine, QUARANTINE_SCHEMA, BUCKET)
-    ensure_table(spark, tables.deliveries, DELIVERIES_SCHEMA, BUCKET)
+    if committed_version(spark, tables.root) is None:
+        for path, schema in (
+            (tables.records, RECORDS_SCHEMA), (tables.catalog, CATALOG_SCHEMA),
+            (tables.quarantine, QUARANTINE_SCHEMA), (tables.deliveries, DELIVERIES_SCHEMA),
+        ):
+            create_table(spark.createDataFrame([], schema), path, BUCKET)
+        commit(spark, tables.root, 0)
     reader = spark.readStream.schema(EXPORT_RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -139,7 +145,7 @@ def start(
     writer = (
         reader.parquet(records_path)
         .writeStream.option("checkpointLocation", tables.checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_batch(batch, tables))
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, tables, batch_id + 1))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -147,12 +153,12 @@ def start(
 
 def read_catalog(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
     """Catalog rows loaded so far, with the file each came from."""
-    return read_live(spark, tables.catalog, CATALOG_SCHEMA, "file_name").select("file_name", *CATALOG_COLUMNS)
+    return read_live(spark, tables.root, tables.catalog, CATALOG_SCHEMA, BUCKET, "file_name").select("file_name", *CATALOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
-    return read_live(spark, tables.quarantine, QUARANTINE_SCHEMA, "file_name").drop(BUCKET)
+    return read_live(spark, tables.root, tables.quarantine, QUARANTINE_SCHEMA, BUCKET, "file_name").drop(BUCKET)
 
 
 def read_deliveries(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
-    return read_live(spark, tables.deliveries, DELIVERIES_SCHEMA, "file_name").drop(BUCKET)
+    return read_live(spark, tables.root, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, "file_name").drop(BUCKET)

@@ -4,6 +4,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,29 @@ def test_catalog_upsert_survives_restart(spark, data_dir):
     assert _rows(catalog_stream.read_genre_counts(spark, tables)) == _rows(views.genre_counts(merged))
 
 
+def test_interrupted_batch_changes_nothing_and_is_run_again(spark, data_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="marquee-stream-")
+    titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
+    feed.coalesce(1).write.parquet(f"{root}/landing/part01")
+    tables = catalog_stream.CatalogTables(f"{root}/tables", buckets=4)
+    catalog_stream.initialize(titles, tables)
+    write = catalog_stream.write_partitions
+
+    def write_some_and_fail(rows, *where):
+        write(rows.filter("bucket = 1"), *where)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog_stream, "write_partitions", write_some_and_fail)
+        with pytest.raises(StreamingQueryException):
+            catalog_stream.start(spark, f"{root}/landing/part*", tables).awaitTermination()
+    assert _rows(catalog_stream.read_catalog(spark, tables)) == _rows(titles.distinct())
+    catalog_stream.start(spark, f"{root}/landing/part*", tables).awaitTermination()
+    merged = changes.apply_changes(titles, feed)
+    assert _rows(catalog_stream.read_catalog(spark, tables)) == _rows(merged)
+    assert _rows(catalog_stream.read_genre_counts(spark, tables)) == _rows(views.genre_counts(merged))
+
+
 def test_daily_counts_survive_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="marquee-stream-")
     feed = read_changes(spark, data_dir)
