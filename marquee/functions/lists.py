@@ -7,7 +7,7 @@ elements, so both NULL and ``''`` give a NULL array and explode to no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,18 +40,10 @@ def token_count(c: str | Column) -> Column:
     return F.array_size(split_list(c))
 
 
-def ordered_pairs(arr: Column) -> Column:
-    """All pairs ``(a, b)`` with ``a`` before ``b`` in a sorted, distinct array.
+def pair_rows(df: DataFrame, arr: Column, a: str, b: str) -> DataFrame:
+    """One row ``(a, b)`` for each pair with ``a`` before ``b`` in a sorted, distinct array.
 
-    The result is an array of ``struct<a, b>``; exploding it yields every
-    unordered pair of the row once.
+    Each element meets those after it in turn, so no row's pairs are ever in memory together.
     """
-    return F.flatten(
-        F.transform(
-            arr,
-            lambda x, i: F.transform(
-                F.slice(arr, i + 2, F.greatest(F.array_size(arr) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("a"), y.alias("b")),
-            ),
-        )
-    )
+    first = df.select(arr.alias("_all")).select("_all", F.posexplode("_all").alias("_i", a))
+    return first.select(a, F.explode(F.slice("_all", F.col("_i") + 2, F.array_size("_all"))).alias(b))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import month_added, year_added
-from marquee.functions.lists import ordered_pairs, people
+from marquee.functions.lists import pair_rows, people
 from marquee.functions.numeric import EXACT, slope_num_den, slope_terms
 from marquee.functions.text import keyword_candidates
 from marquee.plans.analyses import genre_year_counts
@@ -38,10 +38,8 @@ def country_counts(titles: DataFrame) -> DataFrame:
 
 def genre_cooccurrence(titles: DataFrame) -> DataFrame:
     """Rows listing both genres of each unordered pair of distinct genres."""
-    pairs = titles.select(F.explode(ordered_pairs(F.array_sort(people("listed_in")))).alias("_p"))
-    return pairs.groupBy(
-        F.col("_p.a").alias("genre_a"), F.col("_p.b").alias("genre_b")
-    ).agg(_count().alias("titles"))
+    pairs = pair_rows(titles, F.array_sort(people("listed_in")), "genre_a", "genre_b")
+    return pairs.groupBy("genre_a", "genre_b").agg(_count().alias("titles"))
 
 
 def type_share(titles: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.lists import ordered_pairs, people
+from marquee.functions.lists import pair_rows, people
 from marquee.schema import MOVIE, TV_SHOW
 
 
@@ -48,10 +48,8 @@ def director_actor_pairs(titles: DataFrame) -> DataFrame:
 
 def costar_pair_counts(titles: DataFrame) -> DataFrame:
     """Rows crediting each unordered pair of distinct actors (``actor_a < actor_b``)."""
-    pairs = titles.select(F.explode(ordered_pairs(F.array_sort(people("cast")))).alias("_p"))
-    return pairs.groupBy(F.col("_p.a").alias("actor_a"), F.col("_p.b").alias("actor_b")).agg(
-        F.count(F.lit(1)).alias("titles")
-    )
+    pairs = pair_rows(titles, F.array_sort(people("cast")), "actor_a", "actor_b")
+    return pairs.groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def costar_pairs(titles: DataFrame, min_titles: int = 2) -> DataFrame:
