@@ -3,16 +3,15 @@
 ``row_number()`` over a group puts the whole group into one task. Here the
 group is split instead:
 
-1. count rows per (group, order key);
-2. give each (group, key) ``ceil(count / chunk)`` sub-buckets and put every
-   row into one of them with a seeded random draw taken right after the
-   scan, so re-running a task draws the same value;
-3. count rows per sub-bucket and turn the counts into starting offsets with a
-   running sum over the (small) table of sub-bucket counts;
-4. number rows inside each sub-bucket and add its offset.
-
-Every window then holds at most about ``chunk`` rows, or a group's number of
-sub-buckets, however many rows share one key. Rows with equal keys are
+1. put every row into one of a fixed number of sub-buckets with a seeded
+   random draw taken right after the scan, so re-running a task draws the
+   same value;
+2. count rows per (group, order key, sub-bucket), map-side first, and turn the
+   counts into starting offsets with a running sum over those counts;
+3. number rows inside each sub-bucket and add its offset.
+
+However many rows share one group and key, they spread over all sub-buckets,
+and the running sum sees one row per sub-bucket. Rows with equal keys are
 numbered in an arbitrary order.
 """
 
@@ -31,21 +30,22 @@ def sequence_within(
     group: Sequence[str],
     order_key: str,
     out: str = "seq",
-    chunk: int = 1_000_000,
+    buckets: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
-    """``df`` with ``out`` = 1..n per ``group`` ordered by ``order_key`` (NULL last)."""
+    """``df`` with ``out`` = 1..n per ``group`` ordered by ``order_key`` (NULL last).
+
+    ``buckets`` defaults to the session's number of shuffle partitions, which
+    lets the largest group fill the cluster.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(order_key).cast("bigint"), F.lit(NULL_LAST))
     rows = df.withColumn("_key", key).withColumn("_u", F.rand(seed))
-    per_key = rows.groupBy(*group, "_key").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_key.withColumn("_subs", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("long"))
-    salted = rows.join(per_key.select(*group, "_key", "_subs"), [*group, "_key"]).withColumn(
-        "_sub", F.floor(F.col("_u") * F.col("_subs")).cast("long")
-    )
-    per_sub = salted.groupBy(*group, "_key", "_sub").agg(F.count(F.lit(1)).alias("_m"))
+    rows = rows.withColumn("_sub", F.floor(F.col("_u") * buckets).cast("int"))
+    part = [*group, "_key", "_sub"]
+    per_sub = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_m"))
     running = Window.partitionBy(*group).orderBy("_key", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_sub.withColumn("_offset", F.coalesce(F.sum("_m").over(running), F.lit(0)))
-    numbered = salted.join(offsets.select(*group, "_key", "_sub", "_offset"), [*group, "_key", "_sub"])
-    inner = Window.partitionBy(*group, "_key", "_sub").orderBy("_u")
+    offsets = per_sub.withColumn("_offset", F.coalesce(F.sum("_m").over(running), F.lit(0))).drop("_m")
+    inner = Window.partitionBy(*part).orderBy("_u")
     seq = (F.col("_offset") + F.row_number().over(inner)).cast("int")
-    return numbered.withColumn(out, seq).drop("_key", "_u", "_subs", "_sub", "_offset")
+    return rows.join(offsets, part).withColumn(out, seq).drop("_key", "_u", "_sub", "_offset")

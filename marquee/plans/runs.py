@@ -34,14 +34,14 @@ ANALYSES = [
 ]
 
 
-def genre_release_sequence(titles: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+def genre_release_sequence(titles: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each ``country_genres`` row numbered 1..n within its country and genre by release year.
 
     NULL release years come last; rows of the same year are numbered in any
-    order. Hot groups are split into sub-buckets of about ``chunk`` rows.
+    order. Groups are spread over ``buckets`` sub-buckets, see ``sequence_within``.
     """
     rows = country_genres(titles)
-    numbered = sequence_within(rows, ["country", "genre"], "release_year", "seq", chunk=chunk)
+    numbered = sequence_within(rows, ["country", "genre"], "release_year", "seq", buckets=buckets)
     return numbered.select("country", "genre", "type", "title", "release_year", "seq")
 
 

@@ -16,9 +16,9 @@ def titles(spark, data_root):
     return read_titles(spark, f"{data_root}/sf0.001")
 
 
-@pytest.mark.parametrize("chunk", [2, 1_000_000])
-def test_sequence_is_ordered_permutation(titles, chunk):
-    rows = runs.genre_release_sequence(titles, chunk=chunk).collect()
+@pytest.mark.parametrize("buckets", [1, 50, None])
+def test_sequence_is_ordered_permutation(titles, buckets):
+    rows = runs.genre_release_sequence(titles, buckets=buckets).collect()
     assert len(rows) == country_genres(titles).count()
     groups = defaultdict(list)
     for r in rows:
