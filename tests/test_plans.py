@@ -43,3 +43,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         a = sorted(map(tuple, getattr(analyses, name)(titles).collect()), key=str)
         b = sorted(map(tuple, getattr(analyses, name)(titles.repartition(7, "title")).collect()), key=str)
         assert a == b
+
+
+def test_quality_report_reads_the_catalog_once(spark, data_root):
+    assert _plan(jobs.catalog_quality_report(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
