@@ -98,22 +98,23 @@ def _describe(width: int, bands: int, rows: int):
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``src``, ``dst``) of nodes whose full shingle sets are alike enough."""
-    a, b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("src", "dst"))
+    ends = (("src", "asks"), ("dst", "is_hub"))
+    a, b = (sets.filter(role).select(F.col("node").alias(n), F.col("shingles").alias(f"{n}_set")) for n, role in ends)
     shared = F.array_size(F.array_intersect("src_set", "dst_set"))
     union = F.array_size("src_set") + F.array_size("dst_set") - shared
     return pairs.join(a, "src").join(b, "dst").filter(100 * shared >= percent * union).select("src", "dst")
 
 
 def _shingle_sets(source: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The full shingle set of each of ``nodes``, from the one row that ``row`` names."""
+    """The full shingle set of each of ``nodes``, from the one row that ``row`` names, with the node's roles."""
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts])
 
-    rows = stored(nodes.select("node", F.col("row.text_key").alias("k"), F.col("row.doc_id").alias("i")), "looked_up")
+    rows = stored(nodes.select("node", "asks", "is_hub", F.col("row.text_key").alias("k"), F.col("row.doc_id").alias("i")), "looked_up")
     found = source.filter(maybe_among(rows, "k")(F.col("text_key"))).join(rows, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i")))
-    return stored(found.dropDuplicates(["k", "i", "node"]).select("node", shingles("text").alias("shingles")), "shingle_sets")
+    return stored(found.dropDuplicates(["k", "i", "node"]).select("node", "asks", "is_hub", shingles("text").alias("shingles")), "shingle_sets")
 
 
 def _look_up(percent: int):
@@ -189,15 +190,19 @@ def near_copy_groups(
     )
     nodes = sketches.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"),
+        F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"),
     )
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(buckets.join(hubs, "bucket").select("node", "hub").distinct(), "stars")
-    stars = shared.filter("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    members = shared.select("node").distinct()
-    sets = _shingle_sets(source, nodes.join(members, "node", "left_semi"), width)
-    links = stored(_linked(stars, sets, percent), "links")
+    buckets = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    hubs = buckets.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = buckets.join(hubs, "bucket").select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
+    # Sets of too different sizes can't be alike enough, whatever they hold.
+    possible = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+    shared = stored(shared.distinct().select("node", "hub", possible.alias("possible")), "stars")
+    stars = shared.filter("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"), "possible")
+    roles = shared.groupBy("node").agg(F.expr("bool_or(possible and node != hub)").alias("asks"), F.expr("bool_or(node = hub)").alias("is_hub"))
+    members = roles.select("node")
+    sets = _shingle_sets(source, nodes.join(roles, "node"), width)
+    links = stored(_linked(stars.filter("possible"), sets, percent), "links")
     components = connected_components(members, links)
 
     more = stored(_links_left(members, stars, components, sets, percent), "links_left")
