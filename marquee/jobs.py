@@ -15,6 +15,7 @@ from marquee.plans import (
     catalog_tables,
     changes,
     genre_model,
+    matching,
     network,
     people,
     quality,
@@ -294,6 +295,12 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.file_summary(_export_records(spark, data_dir))
 
 
+def export_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported listings that the catalog probably has already, under another id."""
+    exported = csv_export.catalog_rows(csv_export.data_records(_export_records(spark, data_dir)))
+    return matching.export_title_matches(exported, _titles(spark, data_dir))
+
+
 # Streams. Each run reads its source until all available input is processed. Its
 # tables and checkpoint are in ``target``, where a later run takes up the work; by
 # default that is a new folder under the shared folder.
