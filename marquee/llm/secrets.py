@@ -27,6 +27,8 @@ ISSUED = r"^(AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|
 CREDENTIAL = r"(?i)(passwor[dt]|passwd|pwd|passphrase|secret|token|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer)"
 ASSIGNED = CREDENTIAL + r"""\w*["']?\s*(=|:|=>|:=)\s*["']?$"""
 HARMLESS_PATH = r"(?i)(test|example|sample|fixture|mock|doc|vendor|lock)"
+#: Elements that are summed together when places are counted.
+BLOCK = 256
 FEATURES = [
     "length", "digits", "capitals", "kind_changes", "case_changes", "vowel_pairs", "word_share", "harmless_path",
     "credential_near", "assigned", "quoted", "word_before", "word_after",
@@ -37,17 +39,47 @@ def _share(candidate: Column, pattern: str) -> Column:
     return F.regexp_count(candidate, F.lit(pattern)) / F.length(candidate)
 
 
+def _running_totals(sizes: Column) -> Column:
+    """The sum up to each element. Goes by blocks, as an array is copied whenever it grows."""
+
+    def extend(totals: Column, size: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + size)
+
+    def summed(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, size: total + size)
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(firsts, lambda first: F.slice(sizes, first, BLOCK))
+    reached = F.aggregate(blocks, F.array(F.lit(0)), lambda totals, block: extend(totals, summed(block)))
+    within = F.zip_with(
+        F.slice(reached, 1, F.size(reached) - 1), blocks,
+        lambda base, block: F.slice(F.aggregate(block, F.array(base), extend), 2, BLOCK),
+    )
+    return F.flatten(within)
+
+
+def _matches(rows: DataFrame, pattern: str) -> DataFrame:
+    """Rows whose ``text`` has matches of ``pattern``: all of them in ``found``, and in ``ends`` the characters up to each one's end."""
+    found = rows.withColumn("found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).filter(F.size("found") > 0)
+    gaps = F.slice(F.split("text", pattern, -1), 1, F.size("found"))
+    sized = found.withColumn("sizes", F.zip_with(gaps, "found", lambda gap, match: F.length(gap) + F.length(match)))
+    return sized.withColumn("ends", _running_totals(F.col("sizes")))
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
-    """Each text's distinct candidates, with the place of the first occurrence and what stands around it."""
+    """Every occurrence of a candidate in each text, with its place and what stands around it."""
     where = F.col(path).cast("string") if path else F.lit("")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(where, F.lit("")).alias("path"))
-    found = rows.withColumn("found", F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).filter(F.size("found") > 0)
-    each = found.select("doc_id", F.xxhash64("text").alias("text_key"), "path", "text", F.explode("found").alias("candidate"))
-    start = F.expr("locate(candidate, text)")
-    each = each.withColumn("start", start - 1)
-    before = F.expr("substring(text, greatest(1, start - 47), least(start, 48))")
-    after = F.expr("substring(text, start + 1 + length(candidate), 24)")
-    return each.select("doc_id", "text_key", "path", "candidate", "start", before.alias("before"), after.alias("after"))
+
+    def in_context(candidate: Column, end: Column) -> Column:
+        start = end - F.length(candidate)
+        before = F.substring("text", F.greatest(F.lit(1), start - 47), F.least(start, F.lit(48)))
+        after = F.substring("text", end + 1, F.lit(24))
+        return F.struct(candidate.alias("candidate"), start.alias("start"), before.alias("before"), after.alias("after"))
+
+    found = _matches(rows, CANDIDATE)
+    each = found.select("doc_id", F.xxhash64("text").alias("text_key"), "path", F.inline(F.zip_with("found", "ends", in_context)))
+    return each.select("doc_id", "text_key", "path", "candidate", "start", "before", "after")
 
 
 def common_words(docs: DataFrame, text: str = "text", most: int = 20_000) -> DataFrame:
