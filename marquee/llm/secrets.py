@@ -1,6 +1,8 @@
 """Secret scanning with a random forest that removes false positives.
 
-Candidates are long unbroken runs of key characters with a digit in them. The
+Candidates are long unbroken runs of key characters with a digit in them,
+strings that begin with an issuer's prefix, and whatever is assigned to a
+credential's name, in quotes or up to white space. The
 forest judges each by its length, the transitions between its characters, how
 much of it consists of dictionary words, the path that the text came from, and
 the words next to it. It is trained on labelled findings: those whose issuer's
@@ -13,6 +15,8 @@ candidates. Rows that repeat an id are told apart by their text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,11 +25,23 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import free_name, stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 #: Prefixes that issuers of keys put in front of them.
-ISSUED = r"^(AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|rk_live_|AIza|npm_|SG\.|eyJ)"
-CREDENTIAL = r"(?i)(passwor[dt]|passwd|pwd|passphrase|secret|token|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer)"
-ASSIGNED = CREDENTIAL + r"""\w*["']?\s*(=|:|=>|:=)\s*["']?$"""
+ISSUER = r"(?:AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|rk_live_|AIza|npm_|SG\.|eyJ)"
+#: Strings that look like keys wherever they stand.
+KEY = (
+    rf"(?:(?<![A-Za-z0-9]){ISSUER}[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-]"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,})={0,2}"
+)
+CREDENTIAL = (
+    r"(?i:passwor[dt]|passwd|pwd|passphrase|secret(?!ar)|token(?!i[sz])|api_?-?key|access_?-?key|private_?-?key"
+    r"|credential|auth(?!or(?!i))|bearer)"
+)
+ASSIGNMENT = CREDENTIAL + r"""[\w-]*+["']?\]?\s*+(?>=>|:=|={1,3}|:(?!:))\s*+(?i:(?:bearer|basic)\s++)?"""
+ASSIGNED = ASSIGNMENT + """["']?$"""
+#: Up to the closing quote in the same line, or else up to white space.
+VALUE = r"""(?:"(?!")[^\r\n]+?(?=(?<!(?<!\\)\\)")|'(?!')[^\r\n]+?(?=(?<!(?<!\\)\\)')|["']?[^\s"']\S*+)"""
+#: Assigned values that stand for a secret or say where it is kept.
+PLACEHOLDER = r"(?i)^(<.*>?|\$[({a-z_].*|\{.*|\*+|x+|none|null|nil|true|false|undefined|required|change_?me|your\b.*|.*(env|config|settings)\b.*)[,;.)}]*$"
 HARMLESS_PATH = r"(?i)(test|example|sample|fixture|mock|doc|vendor|lock)"
 #: Elements that are summed together when places are counted.
 BLOCK = 256
@@ -77,8 +93,13 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         after = F.substring("text", end + 1, F.lit(24))
         return F.struct(candidate.alias("candidate"), start.alias("start"), before.alias("before"), after.alias("after"))
 
-    found = _matches(rows, CANDIDATE)
-    each = found.select("doc_id", F.xxhash64("text").alias("text_key"), "path", F.inline(F.zip_with("found", "ends", in_context)))
+    def listed(found: DataFrame) -> DataFrame:
+        return found.select("doc_id", F.xxhash64("text").alias("text_key"), "path", F.inline(F.zip_with("found", "ends", in_context)))
+
+    assigned = _matches(rows, ASSIGNMENT + VALUE)
+    values = F.transform("found", lambda match: F.regexp_replace(match, f"^{ASSIGNMENT}[\"']?", ""))
+    others = listed(assigned.withColumn("found", values)).filter(~F.col("candidate").rlike(rf"^{KEY}[.,;)}}\]]*\z"))
+    each = listed(_matches(rows, KEY)).unionByName(others)
     return each.select("doc_id", "text_key", "path", "candidate", "start", "before", "after")
 
 
@@ -116,10 +137,15 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
 
 def label(candidate: Column, before: Column) -> Column:
     """1 for findings that are real by issuer or assignment, 0 for harmless forms, null for the others."""
-    real = candidate.rlike(ISSUED) | before.rlike(ASSIGNED)
+    issued = candidate.rlike(rf"^{ISSUER}(?=.*[0-9A-Z]).{{12,}}")
+    assigned = before.rlike(ASSIGNED)
     number, uuid = r"^[0-9+/_-]+$", r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
     harmless = candidate.rlike(number) | candidate.rlike(uuid) | candidate.rlike(r"^(/?[a-z]+[/_-])+[a-z]*[0-9]{0,4}$")
-    return F.when(real, 1.0).when(harmless, 0.0)
+    return (
+        F.when(assigned & candidate.rlike(PLACEHOLDER), 0.0)
+        .when(issued | (assigned & candidate.rlike(r"^(?=.*[0-9])(?=.*[^0-9.,;:%]|.{16})")), 1.0)
+        .when(~assigned & harmless, 0.0)
+    )
 
 
 def scan(
@@ -134,7 +160,7 @@ def scan(
     ``max_findings`` of them at most, chosen by a hash. If they don't hold both
     kinds there is nothing to tell apart, and every candidate is as real as they are.
     """
-    candidates = find_candidates(docs, doc_id, text, path)
+    candidates = stored(find_candidates(docs, doc_id, text, path), "occurrences")
     described = stored(describe(candidates, common_words(docs, text)), "candidates")
     if findings is None:
         labelled = described.withColumn("label", label(F.col("candidate"), F.col("before")))
@@ -156,7 +182,11 @@ def scan(
 
 
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: str = "[secret]", **how) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; other rows and columns unchanged."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``; other rows and columns unchanged.
+
+    A string that is a secret in one place is masked all over the text. One
+    that is shorter than a key is left alone inside longer words.
+    """
     key, other, found = (free_name(docs, n) for n in ("text_key", "secret_doc", "secrets"))
     secrets = (
         scan(docs, doc_id=doc_id, text=text, **how).filter("is_secret")
@@ -165,6 +195,13 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: st
     )
     keyed = docs.withColumn(key, F.xxhash64(text))
     same = (keyed[key] == secrets[key]) & keyed[doc_id].eqNullSafe(secrets[other])
-    clean = F.aggregate(F.col(found), F.col(text), lambda done, s: F.replace(done, s["candidate"], F.lit(mask)))
+
+    def exactly(secret: Column) -> Column:
+        quoted = F.concat(F.lit(r"\Q"), F.replace(secret["candidate"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(secret["n"] < 16, alone).otherwise(quoted)
+
+    any_secret = F.array_join(F.transform(found, exactly), "|")
+    clean = F.regexp_replace(text, any_secret, F.lit(re.sub(r"([\\$])", r"\\\1", mask)))
     joined = keyed.join(secrets, same, "left").withColumn(text, F.when(F.col(found).isNull(), F.col(text)).otherwise(clean))
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns))
