@@ -64,6 +64,8 @@ class ChunkEncoder:
         #: Whether white space only separates words, so that words can be encoded one by one.
         self.by_word = alone[0] == alone[1] and self._plain("ab\n cd.") == alone[2] + alone[3]
         self.caseless = alone[0] == alone[2]
+        #: Added tokens are looked for before a text is lower-cased, so their case counts.
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks: dict[bytes, np.ndarray] = {}
         self.joins: set[tuple[bytes, bytes]] = set()
         self._forget_words()
@@ -83,9 +85,18 @@ class ChunkEncoder:
         self.tokens = np.concatenate([self.tokens, np.array(found.ids, np.uint32)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
 
+    def _split(self, chunk: bytes) -> list[bytes]:
+        """The chunk's words, lower-cased where case makes no difference to their tokens."""
+        if not self.caseless:
+            return chunk.split()
+        lower = chunk.lower()
+        if not any(t in lower for t in self.added):
+            return lower.split()
+        return [w if any(t in w.lower() for t in self.added) else w.lower() for w in chunk.split()]
+
     def _learn_chunks(self, chunks: list[bytes]) -> None:
         if self.by_word:
-            split = [(c.lower() if self.caseless else c).split() for c in chunks]
+            split = [self._split(c) for c in chunks]
             words = [w for s in split for w in s]
             unknown = list(dict.fromkeys(w for w, i in zip(words, map(self.words.get, words), strict=True) if i is None))
             if len(self.words) + len(unknown) > KEPT_WORDS:

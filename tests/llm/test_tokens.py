@@ -16,7 +16,7 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of vocabularies")
 RNG = random.Random(4)
 LONG = " ".join(RNG.choice(["the", "Café,", "it's", "über alles", "x1y2", "ét", "\x1cq", "9,999"]) for _ in range(20_000))
-TEXTS = [None, "", " ", "One.", "  two \n\n three  ", "a<|endoftext|>b", LONG, "new start " + LONG[5000:60_000], LONG, "日本語 text", "x" * 5000]
+TEXTS = [None, "", " ", "One.", "  two \n\n three  ", "a<|endoftext|>b", "A<|EndOfText|>b <|ENDOFTEXT|> Ab", LONG, "new start " + LONG[5000:60_000], LONG, "日本語 text", "x" * 5000]
 
 
 def whole(name, texts):
