@@ -20,7 +20,7 @@ import re
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import free_name, stored
@@ -139,11 +139,13 @@ def label(candidate: Column, before: Column) -> Column:
     """1 for findings that are real by issuer or assignment, 0 for harmless forms, null for the others."""
     issued = candidate.rlike(rf"^{ISSUER}(?=.*[0-9A-Z]).{{12,}}")
     assigned = before.rlike(ASSIGNED)
+    # Letters whose case changes more often than between the words of a name.
+    mixed = (F.length(candidate) >= 16) & (F.regexp_count(candidate, F.lit("[a-z][A-Z]")) * 5 > F.length(candidate))
     number, uuid = r"^[0-9+/_-]+$", r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
     harmless = candidate.rlike(number) | candidate.rlike(uuid) | candidate.rlike(r"^(/?[a-z]+[/_-])+[a-z]*[0-9]{0,4}$")
     return (
         F.when(assigned & candidate.rlike(PLACEHOLDER), 0.0)
-        .when(issued | (assigned & candidate.rlike(r"^(?=.*[0-9])(?=.*[^0-9.,;:%]|.{16})")), 1.0)
+        .when(issued | (assigned & (mixed | candidate.rlike(r"^(?=.*[0-9])(?=.*[^0-9.,;:%]|.{16})"))), 1.0)
         .when(~assigned & harmless, 0.0)
     )
 
@@ -157,8 +159,9 @@ def scan(
     ``findings`` are labelled ones to learn from: ``candidate``, ``before``,
     ``after``, ``path`` and ``label`` (1 real, 0 false). Without them, those
     candidates of ``docs`` that ``label`` can judge are used. The forest sees
-    ``max_findings`` of them at most, chosen by a hash. If they don't hold both
-    kinds there is nothing to tell apart, and every candidate is as real as they are.
+    ``max_findings`` different ones of each kind at most, chosen by a hash, so
+    that copied texts don't crowd out others. If they don't hold both kinds there
+    is nothing to tell apart, and every candidate is as real as they are.
     """
     candidates = stored(find_candidates(docs, doc_id, text, path), "occurrences")
     described = stored(describe(candidates, common_words(docs, text)), "candidates")
@@ -166,8 +169,11 @@ def scan(
         labelled = described.withColumn("label", label(F.col("candidate"), F.col("before")))
     else:
         labelled = describe(findings, common_words(docs, text))
-    labelled = labelled.filter("label is not null").orderBy(F.xxhash64("candidate", "before"), "candidate").limit(max_findings)
-    labelled = stored(labelled.select("label", *FEATURES), "labelled_findings")
+    context = ["candidate", "before", "after"]
+    different = labelled.filter("label is not null").select("label", *context, *FEATURES).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(*context), *context, "harmless_path"))
+    sampled = different.withColumn("place", place).filter(F.col("place") <= max_findings)
+    labelled = stored(sampled.select("label", *FEATURES), "labelled_findings")
     kinds = labelled.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if kinds.low == kinds.high:
         scored = described.withColumn("score", F.lit(1.0 if kinds.low is None else kinds.low))
