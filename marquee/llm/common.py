@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.session import fresh_dir
@@ -29,6 +29,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_order(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` stored in the order of ``keys`` (nulls first), with ``place``, a number that rises in this order.
+
+    Places have gaps where a task's share ends. No key needs to fit in one
+    task, if the last ones tell its rows apart. ``df`` is read twice.
+    """
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id())
+    return stored(placed, "in_order")
+
+
+def numbered(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """``df`` with ``at``, which counts from 0 within ``group`` in the given order, and ``size``, the group's rows.
+
+    Each task counts its own share of a group, so that a group may fill all of
+    them. ``group`` must not be null.
+    """
+    placed = in_order(df, group, *order).withColumn("task", F.shiftright("place", 33))
+    each = placed.groupBy(group, "task").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(group)
+    before = F.sum("n").over(whole.orderBy("task")) - F.col("n")
+    shares = each.select(group, "task", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"))
+    return placed.join(shares, [group, "task"]).withColumn("at", F.col("place") + F.col("shift")).drop("place", "task", "shift")
+
+
 #: Bits in a key bitmap: 16 MB, however many keys are marked.
 BITMAP_BITS = 1 << 27
 

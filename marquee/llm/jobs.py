@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact_dedup, language, near_dedup, neighbours, ngram_lm, packing, secrets, toxicity, warc
+from marquee.llm import bpe, exact_dedup, language, near_dedup, neighbours, ngram_lm, packing, personal_data, secrets, toxicity, warc
 from marquee.llm.common import in_fold
 from marquee.session import fresh_dir
 
@@ -81,3 +81,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_texts(_read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), with_ids=False)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers and other personal data."""
+    return personal_data.report(_read(spark, data_dir, "documents"))
