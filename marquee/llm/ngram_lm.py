@@ -44,13 +44,17 @@ COUNTS_SCHEMA = (
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """An integer array byte plane by byte plane, so that high zero bytes compress to nothing."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Non-negative integers byte plane by byte plane, without the high planes that are all zero; their number comes first."""
+    values = values.astype(np.uint64)
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def _words(text: str) -> np.ndarray:
@@ -87,7 +91,7 @@ def _ask(shards: int):
             weight = np.repeat(part.to_numpy(float), sizes)
             n = np.bincount(word_at, weight, len(keys)) + np.bincount(pair_at, weight, len(keys))
             n[np.searchsorted(keys, BEGIN)] = part.sum()
-            counts.append(n.astype(np.uint32))
+            counts.append(n)
         owner = ((keys >> np.uint64(24)) * np.uint64(shards)) >> np.uint64(32)
         bounds = np.searchsorted(owner, np.arange(shards + 1))
         rows = []
@@ -102,17 +106,17 @@ def _ask(shards: int):
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """A shard adds up all blocks' counts and gives every block the sums for its keys."""
-    keys = [np.cumsum(_from_planes(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    keys = [np.cumsum(_from_planes(k), dtype=np.uint64) for k in asked["keys"]]
     sizes = np.cumsum([len(k) for k in keys])[:-1]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = [
-        np.bincount(place, np.concatenate([_from_planes(c, np.uint32) for c in asked[kind]]), len(distinct))
+        np.bincount(place, np.concatenate([_from_planes(c) for c in asked[kind]]).astype(float), len(distinct))
         for kind in ("fit", "tune")
     ]
-    fit, tune = (n.astype(np.uint32) for n in sums)
+    fit, tune = (n.astype(np.uint64) for n in sums)
     every = fit + tune
     word = ((distinct & ODD) == 0) & (distinct != BEGIN)
-    totals = [x for n in (every, fit) for x in (int(n[word].sum(dtype=np.int64)), int((n[word] > 0).sum()))]
+    totals = [x for n in (every, fit) for x in (int(n[word].sum()), int((n[word] > 0).sum()))]
     out = pd.DataFrame({
         "block": asked.block, "shard": asked.shard,
         "every": [_planes(x) for x in np.split(every[place], sizes)], "tune": [_planes(x) for x in np.split(tune[place], sizes)],
@@ -130,7 +134,7 @@ def _join_counts(columns: list[str]):
             return answers.groupby("block")[["n_all", "v_all", "n_fit", "v_fit"]].sum().reindex(columns=columns)
         words, keys, word_at, pair_at = _block_keys(block.text.tolist())
         answers = answers.sort_values("shard")
-        counts = {k: np.concatenate([_from_planes(c, np.uint32) for c in answers[k]]) for k in ("every", "tune")}
+        counts = {k: np.concatenate([_from_planes(c) for c in answers[k]]) for k in ("every", "tune")}
         every, fit = counts["every"], counts["every"] - counts["tune"]
         begin = np.searchsorted(keys, BEGIN)
         ends = np.cumsum([0, *map(len, words)])
@@ -175,7 +179,7 @@ def _estimates(
     word: bytes, pair: bytes, begin: int, n: int, v: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token: the class of its predecessor's count, and the estimates by pair and by word."""
-    c, both = _from_planes(word, np.uint32).astype(float), _from_planes(pair, np.uint32)
+    c, both = _from_planes(word).astype(float), _from_planes(pair)
     before = np.concatenate([[begin], c[:-1]])
     group = np.minimum(np.ceil(np.log2(before + 1)), CLASSES - 1).astype(int)
     return group, both / np.maximum(before, 1), c / max(n, 1)

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.language import language_of, learn_languages
-from marquee.llm.ngram_lm import score_texts
+from marquee.llm.ngram_lm import _answer, _from_planes, _planes, score_texts
 from marquee.llm.toxicity import learn_toxicity, toxicity_of
 from tests.llm.rows import by_id, documents
 
@@ -73,3 +75,13 @@ def test_scores_follow_the_counts(spark):
     new = [r for i, r in found.items() if i is not None and i % 3 == 0 and i < 300]
     assert sum(r.score for r in new) > 0.6 * sum(r.base_score for r in new)
     assert score_texts(docs.limit(0), held).count() == 0
+
+
+def test_counts_beyond_32_bits():
+    """A word that three blocks have three billion times each."""
+    keys, counts = np.array([8, 9, 16], np.uint64), np.array([3_000_000_000, 1, 0])
+    steps = np.diff(keys, prepend=np.uint64(0))
+    asked = pd.DataFrame([(0, block, _planes(steps), _planes(counts), _planes(counts * 0)) for block in range(3)], columns=["shard", "block", "keys", "fit", "tune"])
+    found = _answer(asked)
+    assert [_from_planes(x).tolist() for x in found.every[:3]] == [[9_000_000_000, 3, 0]] * 3
+    assert found.n_all.iloc[-1] == 9_000_000_000 and found.v_all.iloc[-1] == 1
