@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,31 +53,40 @@ def numbered(df: DataFrame, group: str, *order: str) -> DataFrame:
     return placed.join(shares, [group, "task"]).withColumn("at", F.col("place") + F.col("shift")).drop("place", "task", "shift")
 
 
-#: Bits in a key bitmap: 16 MB, however many keys are marked.
+#: Bits in a bitmap of keys. It is broadcast as two million words of 64 bits at the most, however many keys are marked.
 BITMAP_BITS = 1 << 27
 
 
-def maybe_among(keys: DataFrame, key: str) -> Callable[[Column], Column]:
-    """A test that is true for every value that ``keys`` has in ``key``, and false for most others.
+def split_by_keys(df: DataFrame, key: Column, keys: DataFrame, other: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` may be among ``other`` in ``keys``, and those where it surely isn't.
 
-    One bit stands for a hash of the value, so the bitmap has a fixed size and
-    can go to every task. A join of the rows that pass settles the rest; rows
-    that don't pass need no shuffle.
+    Both columns are hashes. One bit of a bitmap stands for each that
+    ``keys`` has. Whatever has to be joined with ``keys`` is among the first
+    rows, so the others need no shuffle.
     """
-    bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
-    words = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")
-    ).toPandas()
-    bitmap = np.zeros(BITMAP_BITS // 32, np.uint32)
-    bitmap[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def marked(bits: pd.Series) -> pd.Series:
-        bits = bits.to_numpy(np.int64)
-        return pd.Series((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & np.uint32(1) == 1)
-
-    return lambda value: marked(F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)))
+    bit = F.pmod(other, F.lit(BITMAP_BITS))
+    mask = F.expr("shiftleft(1L, int(bit % 64))")
+    marked = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
+    own, word, bits = (free_name(df, n) for n in ("bit", "word", "bits"))
+    marked = stored(marked.select(F.col("word").alias(word), F.col("bits").alias(bits)), "key_bitmap")
+    placed = df.withColumn(own, F.pmod(key, F.lit(BITMAP_BITS)))
+    placed = placed.join(F.broadcast(marked), F.shiftright(own, 6) == F.col(word), "left")
+    maybe = F.coalesce(F.getbit(bits, (F.col(own) % 64).cast("int")) == 1, F.lit(False))
+    return placed.filter(maybe).drop(own, word, bits), placed.filter(~maybe).drop(own, word, bits)
+
+
+def without_rows(df: DataFrame, dropped: DataFrame, **keys: Column) -> DataFrame:
+    """``df`` less the rows whose ``keys`` are a row of ``dropped``, which has columns of those names; nulls are equal.
+
+    Hardly any rows are shuffled but those that go.
+    """
+    names = {k: free_name(df, k) for k in keys}
+    keyed = df.withColumns({names[k]: c for k, c in keys.items()})
+    dropped = dropped.select(*(F.col(k).alias(f"{n}_dropped") for k, n in names.items()))
+    key, other = F.xxhash64(*names.values()), F.xxhash64(*dropped.columns)
+    maybe, stays = split_by_keys(keyed, key, dropped, other)
+    same = functools.reduce(Column.__and__, (F.col(n).eqNullSafe(F.col(f"{n}_dropped")) for n in names.values()))
+    return stays.unionByName(maybe.join(dropped, same, "left_anti")).drop(*names.values())
 
 
 def runs_of(sizes: np.ndarray, most: int) -> Iterator[slice]:

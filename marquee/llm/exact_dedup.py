@@ -2,11 +2,11 @@
 
 The index is a table with one row per bucket of digests. A row holds a cuckoo
 filter (short fingerprints, two possible places each) and the bucket's stored
-content: every live digest with its number of texts and the smallest id. A
-batch of texts is first reduced to distinct digests, then each bucket takes
-its share: a digest that the filter doesn't know is new and goes in at once;
-a hit is verified against the stored content, as two digests can share a
-fingerprint. A filter that overflows is rebuilt at twice the size from the
+content: every live digest with its number of texts and the smallest id. Each
+bucket takes its share of a batch of texts: a digest that the filter doesn't
+know is new and goes in at once; a hit is verified against the stored content,
+as two digests can share a fingerprint, and if it holds the copy joins its
+group. A filter that overflows is rebuilt at twice the size from the
 stored digests. Texts can be taken out again: a digest without texts leaves
 the filter and the content.
 
@@ -17,14 +17,17 @@ null id is grouped like any other but stays only if its group has no id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, stored
+from marquee.llm.common import free_name, split_by_keys, stored, without_rows
 
 SLOTS = 4
 MAX_KICKS = 200
@@ -141,9 +144,15 @@ def update_index(index: DataFrame | None, batch: DataFrame, buckets: int, remove
     """
     spark = batch.sparkSession
     index = index if index is not None else spark.createDataFrame([], INDEX_SCHEMA)
-    # Copies meet in the partial aggregation, so a large group sends one row per task.
-    distinct = batch.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size"))
-    distinct = distinct.withColumn("bucket", _bucket_of("digest", buckets))
+
+    def combine(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A large group of copies sends one row for each batch of rows; the index merges these.
+        for part in parts:
+            found = pa.table(part).group_by("digest").aggregate([("doc_id", "min"), ("doc_id", "count", pc.CountOptions("all"))])
+            yield from found.select([0, 1, 2]).rename_columns(["digest", "keep_id", "size"]).to_batches()
+
+    partial = batch.select("digest", F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(combine, "digest string, keep_id long, size long")
+    partial = partial.withColumn("bucket", _bucket_of("digest", buckets))
 
     def merge(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         if len(old):
@@ -164,7 +173,7 @@ def update_index(index: DataFrame | None, batch: DataFrame, buckets: int, remove
             "keep_ids": [[i for i, _ in bucket.content.values()]], "sizes": [[n for _, n in bucket.content.values()]],
         })
 
-    return index.groupBy("bucket").cogroup(distinct.groupBy("bucket")).applyInPandas(merge, INDEX_SCHEMA)
+    return index.groupBy("bucket").cogroup(partial.groupBy("bucket")).applyInPandas(merge, INDEX_SCHEMA)
 
 
 def live_digests(index: DataFrame) -> DataFrame:
@@ -198,17 +207,15 @@ def copy_groups(
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row left of every group of equal texts, all its columns unchanged."""
-    digest, keep, many = (free_name(docs, n) for n in ("digest", "keep_id", "many"))
-    repeated = stored(
-        copy_groups(docs, doc_id, text).filter("group_size > 1").groupBy(F.col("text_sha256").alias(digest))
-        .agg(F.min("keep_id").alias(keep), (F.sum(F.col("kept").cast("int")) > 1).alias(many)),
-        "repeated_texts",
-    )
-    found = docs.withColumn(digest, text_digest(text)).join(repeated, digest, "left")
-    stays = F.col(many).isNull() | F.col(doc_id).cast("long").eqNullSafe(F.col(keep))
-    left = found.filter(stays)
-    if not repeated.filter(F.col(many)).isEmpty():
-        # Rows that repeat the id and text of the row that stays: one of them is enough.
-        repeats = F.coalesce(many, F.lit(False))
-        left = left.filter(~repeats).unionByName(left.filter(repeats).dropDuplicates([digest]))
-    return left.select(*(F.col(f"`{c}`") for c in docs.columns))
+    groups = copy_groups(docs, doc_id, text).filter("group_size > 1")
+    dropped = stored(groups.filter("not kept").select(F.col("text_sha256").alias("digest"), "doc_id").distinct(), "dropped")
+    left = without_rows(docs, dropped, digest=text_digest(text), doc_id=F.col(doc_id).cast("long"))
+    again = groups.filter("kept").groupBy(F.col("text_sha256").alias("digest")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    again = stored(again.select("digest"), "kept_repeatedly")
+    if again.isEmpty():
+        return left
+    # Rows that repeat the id and text of the row that stays: one of them is enough.
+    digest = free_name(left, "digest")
+    keyed = left.withColumn(digest, text_digest(text))
+    repeats, others = split_by_keys(keyed, F.xxhash64(digest), again, F.xxhash64("digest"))
+    return others.unionByName(repeats.dropDuplicates([digest])).drop(digest)

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, maybe_among, stored
+from marquee.llm.common import split_by_keys, stored, without_rows
 from marquee.operators.graph import connected_components
 
 GOLDEN, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -113,7 +113,8 @@ def _shingle_sets(source: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts])
 
     rows = stored(nodes.select("node", "asks", "is_hub", F.col("row.text_key").alias("k"), F.col("row.doc_id").alias("i")), "looked_up")
-    found = source.filter(maybe_among(rows, "k")(F.col("text_key"))).join(rows, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i")))
+    maybe, _ = split_by_keys(source, F.col("text_key"), rows, F.col("k"))
+    found = maybe.join(rows, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i")))
     return stored(found.dropDuplicates(["k", "i", "node"]).select("node", "asks", "is_hub", shingles("text").alias("shingles")), "shingle_sets")
 
 
@@ -188,10 +189,11 @@ def near_copy_groups(
         ),
         "sketches",
     )
-    nodes = sketches.filter("node is not null").groupBy("node").agg(
+    each = sketches.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"),
     )
+    nodes = stored(each, "distinct_sets")
     buckets = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = buckets.join(hubs, "bucket").select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
@@ -224,12 +226,5 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Rows that repeat that id stay with it; exact deduplication removes those.
     """
-    dropped = near_copy_groups(docs, doc_id, text, **how).filter("not kept")
-    key, other = free_name(docs, "text_key"), free_name(docs, "dropped_id")
-    dropped = stored(dropped.select(F.col("text_key").alias(key), F.col("doc_id").alias(other)).distinct(), "dropped")
-    keyed = docs.withColumn(key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    same = (keyed[key] == dropped[key]) & keyed[doc_id].cast("long").eqNullSafe(dropped[other])
-    maybe = free_name(keyed, "maybe_dropped")
-    keyed = keyed.withColumn(maybe, maybe_among(dropped, key)(F.col(key)))
-    left = keyed.filter(F.col(maybe)).join(dropped, same, "left_anti")
-    return keyed.filter(~F.col(maybe)).unionByName(left).drop(key, maybe)
+    dropped = stored(near_copy_groups(docs, doc_id, text, **how).filter("not kept").select("text_key", "doc_id").distinct(), "dropped")
+    return without_rows(docs, dropped, text_key=F.xxhash64(F.coalesce(F.col(text), F.lit(""))), doc_id=F.col(doc_id).cast("long"))
