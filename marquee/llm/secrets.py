@@ -20,17 +20,17 @@ import re
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, stored
+from marquee.llm.common import free_name, split_by_keys, stored
 
 #: Prefixes that issuers of keys put in front of them.
 ISSUER = r"(?:AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|rk_live_|AIza|npm_|SG\.|eyJ)"
 #: Strings that look like keys wherever they stand.
 KEY = (
     rf"(?:(?<![A-Za-z0-9]){ISSUER}[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-]"
-    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,})={0,2}"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,})={0,2}"
 )
 CREDENTIAL = (
     r"(?i:passwor[dt]|passwd|pwd|passphrase|secret(?!ar)|token(?!i[sz])|api_?-?key|access_?-?key|private_?-?key"
@@ -106,8 +106,16 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def common_words(docs: DataFrame, text: str = "text", most: int = 20_000) -> DataFrame:
     """The ``most`` words of four letters or more that the most texts have, as ``word``."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("word"))
-    counts = words.filter(F.length("word").between(4, 20)).groupBy("word").count()
-    return counts.orderBy(F.desc("count"), "word").limit(most).select("word")
+    counts = stored(words.filter(F.length("word").between(4, 20)).groupBy("word").count(), "word_counts")
+    # Only words at least as common as a power of two that enough of them reach can be among the first.
+    power = F.floor(F.log2("count")).alias("power")
+    reached = 0
+    lowest = 0
+    for row in counts.groupBy(power).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("power")).collect():
+        reached, lowest = reached + row.n, row.power
+        if reached >= most:
+            break
+    return counts.filter(F.col("count") >= 2**lowest).orderBy(F.desc("count"), "word").limit(most).select("word")
 
 
 def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
@@ -171,8 +179,14 @@ def scan(
         labelled = describe(findings, common_words(docs, text))
     context = ["candidate", "before", "after"]
     different = labelled.filter("label is not null").select("label", *context, *FEATURES).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(*context), *context, "harmless_path"))
-    sampled = different.withColumn("place", place).filter(F.col("place") <= max_findings)
+    different = stored(different.withColumn("place", F.xxhash64(*context)), "different_findings")
+    sizes = {row.label: row["count"] for row in different.groupBy("label").count().collect()}
+    sampled = different.limit(0)
+    for kind, size in sizes.items():
+        # About half as many more than are needed, so that few rows have to be sorted.
+        near = F.pmod("place", F.lit(1 << 30)) < min(1.0, 1.5 * max_findings / size) * (1 << 30)
+        first = different.filter((F.col("label") == kind) & near).orderBy("place", *context, "harmless_path")
+        sampled = sampled.unionByName(first.limit(max_findings))
     labelled = stored(sampled.select("label", *FEATURES), "labelled_findings")
     kinds = labelled.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if kinds.low == kinds.high:
@@ -199,8 +213,10 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: st
         .groupBy(F.col("text_key").alias(key), F.col("doc_id").alias(other))
         .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias(found))
     )
+    secrets = stored(secrets, "secrets")
     keyed = docs.withColumn(key, F.xxhash64(text))
-    same = (keyed[key] == secrets[key]) & keyed[doc_id].eqNullSafe(secrets[other])
+    maybe, clean_docs = split_by_keys(keyed, F.xxhash64(key, doc_id), secrets, F.xxhash64(key, other))
+    same = (maybe[key] == secrets[key]) & maybe[doc_id].eqNullSafe(secrets[other])
 
     def exactly(secret: Column) -> Column:
         quoted = F.concat(F.lit(r"\Q"), F.replace(secret["candidate"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
@@ -209,5 +225,6 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: st
 
     any_secret = F.array_join(F.transform(found, exactly), "|")
     clean = F.regexp_replace(text, any_secret, F.lit(re.sub(r"([\\$])", r"\\\1", mask)))
-    joined = keyed.join(secrets, same, "left").withColumn(text, F.when(F.col(found).isNull(), F.col(text)).otherwise(clean))
-    return joined.select(*(F.col(f"`{c}`") for c in docs.columns))
+    masked = maybe.join(secrets, same, "left").withColumn(text, F.when(F.col(found).isNull(), F.col(text)).otherwise(clean))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return masked.select(*columns).unionByName(clean_docs.select(*columns))
