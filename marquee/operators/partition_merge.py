@@ -3,24 +3,22 @@
 Incremental jobs keep their tables partitioned by a bucket (a hash of the
 key) or a date. Each batch reads the partitions it affects, computes their
 new contents and writes them to a version folder of its own; nothing is
-overwritten in place. A partition's contents are those of the latest version
-that has it. A batch may write several tables under one root. It ends by
-marking its version as committed, and readers ignore later versions. So an
-interrupted batch leaves the previous contents of all tables, and running it
-again replaces only what it had begun to write.
-
-A partition whose new contents are empty must still replace the earlier
-ones, so every affected partition also receives one *placeholder* row: the
-partition value with NULL in the table's key column. ``read_live`` drops
-placeholders; tables written here must never hold a real NULL key.
-
-Earlier versions stay on disk. They serve readers that started before the
-latest commit and can be expired by the storage's retention rules once a
-later version has all of their partitions.
+overwritten in place. A batch may write several tables under one root. It ends
+with a commit, which names for every partition the version that holds it now.
+Readers go by the latest commit. So an interrupted batch leaves the previous
+contents of all tables, and running it again replaces only what it had begun
+to write.
+
+A batch opens only the versions that hold the partitions it touches, however
+many came before. Earlier ones stay on disk and serve readers that started
+before the latest commit; ``superseded_versions`` lists those that no
+partition needs any more, for the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,57 +31,81 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
-def commit(spark: SparkSession, root: str, version: int) -> None:
-    """Make ``version`` of all tables under ``root`` the current one."""
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/version={version}")
+def _holders(spark: SparkSession, root: str, version: int) -> dict[str, int]:
+    """The version that holds each partition as of a commit. Partitions not named are as they were created, in version 0."""
+    rows = spark.read.schema("part string, holder long").parquet(f"{root}/commits/version={version}").collect()
+    return {row.part: row.holder for row in rows}
+
+
+def _name(partition_col: str) -> Column:
+    return F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
+
+
+def _names(touched: DataFrame, partition_col: str) -> list[str]:
+    return [row[0] for row in touched.select(_name(partition_col)).distinct().collect()]
+
+
+def commit(spark: SparkSession, root: str, version: int, partition_col: str | None = None, touched: DataFrame | None = None) -> None:
+    """Make ``version`` the current one of the partitions in ``touched``, in all tables under ``root``."""
+    holders = _holders(spark, root, version - 1) if version else {}
+    holders |= dict.fromkeys(_names(touched, partition_col) if touched is not None else [], version)
+    rows = spark.createDataFrame(list(holders.items()), "part string, holder long")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/version={version}")
 
 
 def committed_version(spark: SparkSession, root: str) -> int | None:
     """The current version of the tables under ``root``; None before the first commit."""
     try:
-        return spark.read.parquet(f"{root}/commits").agg(F.max("version")).first()[0]
+        versions = spark.read.schema("version long").parquet(f"{root}/commits").inputFiles()
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    return max((int(re.search(r"/version=(\d+)/[^/]*$", file)[1]) for file in versions), default=None)
 
 
-def _as_of(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, version: int) -> DataFrame:
-    """The table's rows, placeholders included, as ``version`` left them."""
+def _read(spark: SparkSession, path: str, schema: T.StructType, versions: set[int]) -> DataFrame:
     stored = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
-    rows = spark.read.schema(stored).parquet(path).filter(F.col("version") <= version)
-    latest = rows.groupBy(partition_col).agg(F.max("version").alias("version"))
-    # One row per partition of the table.
-    return rows.join(F.broadcast(latest), [partition_col, "version"], "left_semi").select(*schema.names)
+    folders = [f"{path}/version={version}" for version in sorted(versions)]
+    return spark.read.schema(stored).option("basePath", path).parquet(*folders)
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
+    """Just the rows that ``version`` wrote."""
+    return _read(spark, path, schema, {version}).select(*schema.names)
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, touched: DataFrame, version: int
+    spark: SparkSession, root: str, path: str, schema: T.StructType, partition_col: str, touched: DataFrame, version: int
 ) -> DataFrame:
-    """Rows (placeholders included) of the partitions in ``touched``, as ``version`` left them.
+    """Rows of the partitions in ``touched``, as the commit of ``version`` left them."""
+    holders = _holders(spark, root, version)
+    wanted = {name: holders.get(name, 0) for name in _names(touched, partition_col)}
+    # A filter on partition columns alone: other partitions aren't opened.
+    held = F.concat_ws(" ", "version", _name(partition_col)).isin([f"{holder} {name}" for name, holder in wanted.items()])
+    return _read(spark, path, schema, set(wanted.values()) or {0}).filter(held).select(*schema.names)
 
-    The semi-join on the partition column lets Spark prune partitions that
-    the batch does not touch.
-    """
-    current = _as_of(spark, path, schema, partition_col, version)
-    return current.join(F.broadcast(touched.select(partition_col).distinct()), partition_col, "left_semi")
 
-
-def write_partitions(rows: DataFrame, path: str, partition_col: str, touched: DataFrame, version: int) -> None:
-    """Make ``rows`` the whole contents, from ``version`` on, of every partition listed in ``touched``."""
-    placeholders = touched.select(partition_col).distinct()
-    for field in rows.schema.fields:
-        if field.name != partition_col:
-            placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
-    create_table(rows.unionByName(placeholders.select(*rows.columns)), path, partition_col, version)
+def read_live(spark: SparkSession, root: str, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """All rows of a table under ``root``, as of its last commit."""
+    version = committed_version(spark, root)
+    holders = {} if version is None else _holders(spark, root, version)
+    held = F.concat_ws(" ", "version", _name(partition_col)).isin([f"{holder} {name}" for name, holder in holders.items()])
+    untouched = (F.col("version") == 0) & ~_name(partition_col).isin(list(holders))
+    return _read(spark, path, schema, {0, *holders.values()}).filter(held | untouched).select(*schema.names)
 
 
-def read_live(spark: SparkSession, root: str, path: str, schema: T.StructType, partition_col: str, key: str) -> DataFrame:
-    """All real rows of a table under ``root``, as of its last commit."""
-    version = committed_version(spark, root)
-    return _as_of(spark, path, schema, partition_col, -1 if version is None else version).filter(F.col(key).isNotNull())
+def superseded_versions(spark: SparkSession, root: str, oldest: int) -> list[int]:
+    """Versions that no commit from ``oldest`` on refers to. Their folders may go once no reader is older than that."""
+    current = committed_version(spark, root)
+    if current is None:
+        return []
+    needed = {0, *range(oldest, current + 1)}
+    for version in range(oldest, current + 1):
+        needed.update(_holders(spark, root, version).values())
+    return [version for version in range(1, current + 1) if version not in needed]
 
 
-def create_table(rows: DataFrame, path: str, partition_col: str, version: int = 0) -> None:
+def write_partitions(rows: DataFrame, path: str, partition_col: str, version: int = 0) -> None:
     """Write one version of a partitioned table, replacing what an interrupted run left of it."""
     rows.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/version={version}")

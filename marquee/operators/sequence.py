@@ -3,9 +3,8 @@
 ``row_number()`` over a group puts the whole group into one task. Here the
 group is split instead:
 
-1. put every row into one of a fixed number of sub-buckets with a seeded
-   random draw taken right after the scan, so re-running a task draws the
-   same value;
+1. put every row into one of a fixed number of sub-buckets by a random draw,
+   and store the rows with it, so that the steps below see the same draw;
 2. count rows per (group, order key, sub-bucket), map-side first, and turn the
    counts into starting offsets with a running sum over those counts;
 3. number rows inside each sub-bucket and add its offset.
@@ -22,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import fresh_dir
+from marquee.sources.sinks import replace_table
+
 NULL_LAST = 9223372036854775807
 
 
@@ -42,6 +44,7 @@ def sequence_within(
     key = F.coalesce(F.col(order_key).cast("bigint"), F.lit(NULL_LAST))
     rows = df.withColumn("_key", key).withColumn("_u", F.rand(seed))
     rows = rows.withColumn("_sub", F.floor(F.col("_u") * buckets).cast("int"))
+    rows = replace_table(rows, fresh_dir(df.sparkSession, "sequence"))
     part = [*group, "_key", "_sub"]
     per_sub = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_m"))
     running = Window.partitionBy(*group).orderBy("_key", "_sub").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,8 @@ counts. Parsing happens on the executors with Spark's regular expressions:
 
 A data record becomes a catalog row when it parses, has exactly twelve
 fields and its ``release_year`` is NULL or a signed integer that fits in a
-BIGINT. Other records are quarantined with the first failing reason.
+BIGINT. Other records are quarantined with the first failing reason; a
+missing record doesn't parse.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     Works on data records; the caller drops header records first.
     """
     record = F.col("record")
-    parses = record.rlike(RECORD_PATTERN)
+    parses = F.coalesce(record.rlike(RECORD_PATTERN), F.lit(False))
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     fields = F.when(parses, F.transform(raw, _unquote))
     year_field = fields[CATALOG_COLUMNS.index("release_year")]

@@ -28,9 +28,9 @@ from marquee.operators.partition_merge import (
     bucket_of,
     commit,
     committed_version,
-    create_table,
     read_live,
     read_partitions,
+    read_version,
     write_partitions,
 )
 from marquee.plans.changes import DELETE, VALUE_COLUMNS, normalized_op
@@ -84,8 +84,8 @@ def initialize(titles: DataFrame, tables: CatalogTables) -> None:
     base = titles.select(*CATALOG_COLUMNS).distinct().withColumn(
         "bucket", bucket_of("show_id", tables.buckets)
     )
-    create_table(base, tables.catalog, "bucket")
-    create_table(_bucket_genre_counts(base), tables.genre_counts, "bucket")
+    write_partitions(base, tables.catalog, "bucket")
+    write_partitions(_bucket_genre_counts(base), tables.genre_counts, "bucket")
     commit(spark, tables.root, 0)
 
 
@@ -107,14 +107,13 @@ def apply_winners(winners: DataFrame, tables: CatalogTables, version: int) -> No
     w = w.persist()
     try:
         touched = w.select("bucket").distinct()
-        current = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version - 1)
-        kept = current.filter(F.col("show_id").isNotNull()).join(w.select("show_id"), "show_id", "left_anti")
+        current = read_partitions(spark, tables.root, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version - 1)
+        kept = current.join(w.select("show_id"), "show_id", "left_anti")
         upserts = w.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS, "bucket")
-        write_partitions(kept.unionByName(upserts), tables.catalog, "bucket", touched, version)
-        fresh = read_partitions(spark, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version)
-        counts = _bucket_genre_counts(fresh.filter(F.col("show_id").isNotNull()))
-        write_partitions(counts, tables.genre_counts, "bucket", touched, version)
-        commit(spark, tables.root, version)
+        write_partitions(kept.unionByName(upserts), tables.catalog, "bucket", version)
+        counts = _bucket_genre_counts(read_version(spark, tables.catalog, CATALOG_TABLE_SCHEMA, version))
+        write_partitions(counts, tables.genre_counts, "bucket", version)
+        commit(spark, tables.root, version, "bucket", touched)
     finally:
         w.unpersist()
 
@@ -149,10 +148,10 @@ def start(
 
 def read_catalog(spark: SparkSession, tables: CatalogTables) -> DataFrame:
     """The current catalog, twelve columns."""
-    return read_live(spark, tables.root, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", "show_id").select(*CATALOG_COLUMNS)
+    return read_live(spark, tables.root, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket").select(*CATALOG_COLUMNS)
 
 
 def read_genre_counts(spark: SparkSession, tables: CatalogTables) -> DataFrame:
     """Genre tag counts of the current catalog, one row per genre with a positive count."""
-    counts = read_live(spark, tables.root, tables.genre_counts, GENRE_COUNTS_SCHEMA, "bucket", "genre")
+    counts = read_live(spark, tables.root, tables.genre_counts, GENRE_COUNTS_SCHEMA, "bucket")
     return counts.groupBy("genre").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") > 0)

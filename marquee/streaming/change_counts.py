@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators.partition_merge import (
     commit,
     committed_version,
-    create_table,
     read_live,
     read_partitions,
+    read_version,
     write_partitions,
 )
 from marquee.plans.changes import normalized_op
@@ -76,22 +76,17 @@ def merge_batch(batch: DataFrame, tables: ChangeCountTables, version: int) -> No
     events = batch.dropDuplicates(["change_id"]).persist()
     try:
         touched = events.select("change_date").distinct()
-        current = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched, version - 1)
-        merged = (
-            current.filter(F.col("change_id").isNotNull())
-            .unionByName(events)
-            .dropDuplicates(["change_id"])
-        )
-        write_partitions(merged, tables.events, "change_date", touched, version)
-        fresh = read_partitions(spark, tables.events, EVENTS_SCHEMA, "change_date", touched, version)
+        current = read_partitions(spark, tables.root, tables.events, EVENTS_SCHEMA, "change_date", touched, version - 1)
+        merged = current.unionByName(events).dropDuplicates(["change_id"])
+        write_partitions(merged, tables.events, "change_date", version)
+        fresh = read_version(spark, tables.events, EVENTS_SCHEMA, version)
         counts = (
-            fresh.filter(F.col("change_id").isNotNull())
-            .groupBy("change_date", "op")
+            fresh.groupBy("change_date", "op")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("show_id").alias("shows"))
             .select("op", "events", "shows", "change_date")
         )
-        write_partitions(counts, tables.counts, "change_date", touched, version)
-        commit(spark, tables.root, version)
+        write_partitions(counts, tables.counts, "change_date", version)
+        commit(spark, tables.root, version, "change_date", touched)
     finally:
         events.unpersist()
 
@@ -110,8 +105,8 @@ def start(
     single file or a glob.
     """
     if committed_version(spark, tables.root) is None:
-        create_table(spark.createDataFrame([], EVENTS_SCHEMA), tables.events, "change_date")
-        create_table(spark.createDataFrame([], COUNTS_SCHEMA), tables.counts, "change_date")
+        write_partitions(spark.createDataFrame([], EVENTS_SCHEMA), tables.events, "change_date")
+        write_partitions(spark.createDataFrame([], COUNTS_SCHEMA), tables.counts, "change_date")
         commit(spark, tables.root, 0)
     reader = spark.readStream.schema(CHANGES_SCHEMA)
     if max_files_per_trigger:
@@ -129,6 +124,6 @@ def start(
 
 def read_counts(spark: SparkSession, tables: ChangeCountTables) -> DataFrame:
     """Events and distinct listings per (change_date, op)."""
-    return read_live(spark, tables.root, tables.counts, COUNTS_SCHEMA, "change_date", "op").select(
+    return read_live(spark, tables.root, tables.counts, COUNTS_SCHEMA, "change_date").select(
         "change_date", "op", "events", "shows"
     )

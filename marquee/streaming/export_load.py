@@ -23,9 +23,9 @@ from marquee.operators.partition_merge import (
     bucket_of,
     commit,
     committed_version,
-    create_table,
     read_live,
     read_partitions,
+    read_version,
     write_partitions,
 )
 from marquee.schema import CATALOG_COLUMNS, EXPORT_RECORDS_SCHEMA, TITLES_SCHEMA
@@ -87,32 +87,30 @@ def merge_batch(batch: DataFrame, tables: ExportLoadTables, version: int) -> Non
     records = batch.withColumn(BUCKET, bucket_of("file_name", tables.buckets)).persist()
     try:
         touched = records.select(BUCKET).distinct()
-        live = F.col("file_name").isNotNull()
-
-        seen = read_partitions(spark, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, touched, version - 1).filter(live)
+        seen = read_partitions(spark, tables.root, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, touched, version - 1)
         deliveries = (
             seen.select("file_name", "received_at", BUCKET)
             .unionByName(records.select("file_name", "received_at", BUCKET))
             .distinct()
         )
-        current = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched, version - 1).filter(live)
+        current = read_partitions(spark, tables.root, tables.records, RECORDS_SCHEMA, BUCKET, touched, version - 1)
         kept = latest_deliveries(current.unionByName(records).dropDuplicates(["record_id"]))
-        write_partitions(kept, tables.records, BUCKET, touched, version)
+        write_partitions(kept, tables.records, BUCKET, version)
 
         latest = deliveries.groupBy("file_name").agg(F.max("received_at").alias("_latest"))
         log = deliveries.join(latest, "file_name").select(
             "file_name", "received_at", (F.col("received_at") == F.col("_latest")).alias("is_current"), BUCKET
         )
-        write_partitions(log, tables.deliveries, BUCKET, touched, version)
+        write_partitions(log, tables.deliveries, BUCKET, version)
 
-        fresh = read_partitions(spark, tables.records, RECORDS_SCHEMA, BUCKET, touched, version).filter(live)
+        fresh = read_version(spark, tables.records, RECORDS_SCHEMA, version)
         parsed = parse_records(fresh.filter(F.col("record_no") > 0))
-        write_partitions(catalog_rows(parsed, keep=["file_name", BUCKET]), tables.catalog, BUCKET, touched, version)
+        write_partitions(catalog_rows(parsed, keep=["file_name", BUCKET]), tables.catalog, BUCKET, version)
         rejected = parsed.filter(F.col("reason").isNotNull()).select(
             "record_id", "file_name", "record_no", "reason", BUCKET
         )
-        write_partitions(rejected, tables.quarantine, BUCKET, touched, version)
-        commit(spark, tables.root, version)
+        write_partitions(rejected, tables.quarantine, BUCKET, version)
+        commit(spark, tables.root, version, BUCKET, touched)
     finally:
         records.unpersist()
 
@@ -135,7 +133,7 @@ def start(
             (tables.records, RECORDS_SCHEMA), (tables.catalog, CATALOG_SCHEMA),
             (tables.quarantine, QUARANTINE_SCHEMA), (tables.deliveries, DELIVERIES_SCHEMA),
         ):
-            create_table(spark.createDataFrame([], schema), path, BUCKET)
+            write_partitions(spark.createDataFrame([], schema), path, BUCKET)
         commit(spark, tables.root, 0)
     reader = spark.readStream.schema(EXPORT_RECORDS_SCHEMA)
     if max_files_per_trigger:
@@ -153,12 +151,12 @@ def start(
 
 def read_catalog(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
     """Catalog rows loaded so far, with the file each came from."""
-    return read_live(spark, tables.root, tables.catalog, CATALOG_SCHEMA, BUCKET, "file_name").select("file_name", *CATALOG_COLUMNS)
+    return read_live(spark, tables.root, tables.catalog, CATALOG_SCHEMA, BUCKET).select("file_name", *CATALOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
-    return read_live(spark, tables.root, tables.quarantine, QUARANTINE_SCHEMA, BUCKET, "file_name").drop(BUCKET)
+    return read_live(spark, tables.root, tables.quarantine, QUARANTINE_SCHEMA, BUCKET).drop(BUCKET)
 
 
 def read_deliveries(spark: SparkSession, tables: ExportLoadTables) -> DataFrame:
-    return read_live(spark, tables.root, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, "file_name").drop(BUCKET)
+    return read_live(spark, tables.root, tables.deliveries, DELIVERIES_SCHEMA, BUCKET).drop(BUCKET)

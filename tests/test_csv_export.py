@@ -76,6 +76,7 @@ def test_hand_made_records(spark):
         (6, "f1", 5, t0, "s5,Movie,t,,,,,20I9,,,,"),
         (7, "f1", 6, t0, "s6,Movie,t,,,,,99999999999999999999,,,,"),
         (8, "f1", 7, t0, "s7,Movie,t,,,,,+12,,,,"),
+        (13, "f1", 8, t0, None),
         (9, "f2", 0, t0, EXPORT_HEADER),
         (10, "f2", 1, t0, "old,Movie,t,,,,,,,,,"),
         (11, "f2", 0, t1, "show_id,type"),
@@ -90,8 +91,8 @@ def test_hand_made_records(spark):
     assert s1.country == "a\nb" and s1.date_added == " padded " and s1.release_year == 2019
     assert s1.description is None and rows["s7"].release_year == 12
     reasons = {r.record_id: r.reason for r in csv_export.quarantined(parsed).collect()}
-    assert reasons == {3: "unparseable", 4: "unparseable", 5: "field_count", 6: "release_year", 7: "release_year"}
+    assert reasons == {3: "unparseable", 4: "unparseable", 5: "field_count", 6: "release_year", 7: "release_year", 13: "unparseable"}
     summary = {r.file_name: r for r in csv_export.file_summary(df).collect()}
     assert summary["f1"].header_ok and not summary["f2"].header_ok
-    assert (summary["f1"].deliveries, summary["f1"].data_records, summary["f1"].accepted) == (1, 7, 2)
+    assert (summary["f1"].deliveries, summary["f1"].data_records, summary["f1"].accepted) == (1, 8, 2)
     assert (summary["f2"].deliveries, summary["f2"].data_records, summary["f2"].rejected) == (2, 1, 0)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators.partition_merge import superseded_versions
 from marquee.plans import changes, views
 from marquee.sources import csv_export
 from marquee.sources.tables import read_changes, read_export_records, read_titles
@@ -68,6 +69,20 @@ def test_interrupted_batch_changes_nothing_and_is_run_again(spark, data_dir, mon
     assert _rows(catalog_stream.read_genre_counts(spark, tables)) == _rows(views.genre_counts(merged))
 
 
+def test_listings_without_id_survive_and_old_versions_end(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="marquee-stream-")
+    titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
+    nameless = titles.limit(3).withColumn("show_id", F.lit(None).cast("string"))
+    titles = titles.unionByName(nameless)
+    _land(feed, ["arrived_at", "change_id"], 3, f"{root}/landing")
+    tables = catalog_stream.CatalogTables(f"{root}/tables", buckets=1)
+    catalog_stream.initialize(titles, tables)
+    catalog_stream.start(spark, f"{root}/landing/part*", tables, max_files_per_trigger=1).awaitTermination()
+    assert _rows(catalog_stream.read_catalog(spark, tables)) == _rows(changes.apply_changes(titles, feed))
+    assert superseded_versions(spark, tables.root, 3) == [1, 2]
+    assert superseded_versions(spark, tables.root, 2) == [1]
+
+
 def test_daily_counts_survive_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="marquee-stream-")
     feed = read_changes(spark, data_dir)
