@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (
+    actor_sketches,
     analyses,
     approximate,
     catalog_stats,
     catalog_tables,
     changes,
     genre_model,
+    history,
     matching,
     network,
+    patterns,
     people,
     quality,
     recommendations,
@@ -25,7 +28,7 @@ from marquee.plans import (
     similarity,
     views,
 )
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, shared_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
 from marquee.sources.tables import read_changes, read_export_records, read_titles, table_glob
@@ -384,6 +387,10 @@ def actor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.actor_pagerank(_titles(spark, data_dir))
 
 
+def costar_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.costar_cores(_titles(spark, data_dir))
+
+
 def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Distances from ``source``; by default from the most credited actor."""
     titles = _titles(spark, data_dir)
@@ -415,8 +422,8 @@ def catalog_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all versions of all listings with the periods in which they were valid."""
-    history = catalog_tables.listing_history(_titles(spark, data_dir), _changes(spark, data_dir))
-    return replace_table(history, fresh_dir(spark, "listing_history"))
+    versions = catalog_tables.listing_history(_titles(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(versions, fresh_dir(spark, "listing_history"))
 
 
 def catalog_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,3 +450,42 @@ def catalog_search(spark: SparkSession, data_dir: str, phrase: str = "haunted is
     path = fresh_dir(spark, "catalog_search")
     search.build_index(_titles(spark, data_dir), path)
     return search.search(spark, path, phrase)
+
+
+# The catalog at other times
+
+
+def live_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.live_listing_counts(_titles(spark, data_dir), _changes(spark, data_dir))
+
+
+def export_as_of_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid records of all exports against the listings they met when they were received."""
+    parsed = csv_export.data_records(_export_records(spark, data_dir))
+    exported = csv_export.catalog_rows(parsed, keep=["record_id", "received_at"])
+    return history.export_as_of_listing(exported, _titles(spark, data_dir), _changes(spark, data_dir))
+
+
+def listing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write which fields each change altered."""
+    log = history.listing_change_log(_titles(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(log, fresh_dir(spark, "listing_change_log"))
+
+
+def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.catalog_cube(_titles(spark, data_dir))
+
+
+# Patterns and stored summaries
+
+
+def genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return patterns.genre_rules(_titles(spark, data_dir))
+
+
+def stored_actor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the actor summaries and list, from them, the actors credited up to each year."""
+    path = fresh_dir(spark, "actor_sketches")
+    actor_sketches.build(_titles(spark, data_dir), path)
+    return actor_sketches.actors_to_date(spark, path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import shared_dir
@@ -130,3 +130,33 @@ def bfs_distances(memberships: DataFrame, source: str) -> DataFrame:
         reached = _cut(reached.unionByName(nxt))
         frontier = nxt
     return reached
+
+
+def core_numbers(nodes: DataFrame, edges: DataFrame, steps: int = 4) -> DataFrame:
+    """``(node, core, degree)``: the largest k for which a node is in a group where all have k neighbours or more.
+
+    Every node starts with its degree. Then, again and again, it takes the
+    largest k for which k of its neighbours hold k or more, until nothing
+    changes (Lue et al., "The H-index of a network node and its relation to
+    degree and coreness", 2016). A node's neighbours are only counted by the
+    value they hold, so none of them has to be gathered. Lineage is cut after
+    every few ``steps``.
+    """
+    links = _cut(_both_ways(edges).distinct())
+    degrees = _cut(links.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
+    from_top = Window.partitionBy("u").orderBy(F.desc("held"))
+
+    def lowered(cores: DataFrame) -> DataFrame:
+        held = links.join(cores.select(F.col("u").alias("v"), F.col("core").alias("held")), "v").groupBy("u", "held").agg(F.count(F.lit(1)).alias("n"))
+        return held.withColumn("reached", F.sum("n").over(from_top)).groupBy("u").agg(F.max(F.least("held", "reached")).alias("core"))
+
+    cores, total, before = degrees, -1, None
+    while total != before:
+        for _ in range(steps):
+            cores = lowered(cores)
+        # Values never rise, so an equal sum means that none has changed.
+        cores, before = _cut(cores), total
+        total = cores.agg(F.sum("core")).first()[0]
+    zero = F.lit(0)
+    found = cores.join(degrees.withColumnRenamed("core", "degree"), "u").withColumnRenamed("u", "node")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("core", zero).alias("core"), F.coalesce("degree", zero).alias("degree"))

@@ -15,6 +15,7 @@ from marquee.functions.lists import pair_rows, people
 from marquee.functions.numeric import EXACT, slope_num_den, slope_terms
 from marquee.functions.text import keyword_candidates
 from marquee.plans.analyses import genre_year_counts
+from marquee.plans.catalog_tables import with_running_times
 from marquee.plans.views import country_genres
 from marquee.schema import MOVIE, TV_SHOW
 
@@ -176,3 +177,20 @@ def genre_trend_forecast(titles: DataFrame) -> DataFrame:
         (forecast_num.cast("double") / d).alias("forecast"),
     )
 
+
+def catalog_cube(titles: DataFrame) -> DataFrame:
+    """Rows and mean running times for each combination of type, rating and decade, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is about; in it, null is a
+    value like any other. The rows are summed once, by all three columns;
+    subtotals are sums of those sums.
+    """
+    names = ["type", "rating", "decade"]
+    rows = with_running_times(titles).withColumn("decade", F.col("release_year") - F.pmod("release_year", F.lit(10)))
+    sums = [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("minutes", "seasons")]
+    counts = [F.count(c).alias(f"n_{c}") for c in ("minutes", "seasons")]
+    finest = rows.groupBy(*names).agg(_count().alias("titles"), *sums, *counts)
+    totals = [F.sum(c).alias(c) for c in ("titles", "minutes", "seasons", "n_minutes", "n_seasons")]
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in names))
+    means = [F.try_divide(F.col(c).cast("double"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in ("minutes", "seasons")]
+    return finest.cube(*names).agg(grouped_by.alias("grouped_by"), *totals).select("grouped_by", *names, "titles", *means)

@@ -63,6 +63,22 @@ def consolidate(titles: DataFrame, exported: DataFrame, changes: DataFrame) -> D
     )
 
 
+def with_running_times(titles: DataFrame) -> DataFrame:
+    """``titles`` with ``minutes`` and ``seasons`` read from ``duration_text``.
+
+    That is the duration, or the rating if a duration stands there and its own
+    place is empty; such a rating becomes null.
+    """
+    moved = F.col("duration").isNull() & F.coalesce(F.col("rating").rlike(DURATION_PATTERN), F.lit(False))
+    rows = titles.withColumns({
+        "duration_text": F.when(moved, F.col("rating")).otherwise(F.col("duration")), "rating": F.when(~moved, F.col("rating")),
+    })
+    text = F.col("duration_text")
+    number = F.when(text.rlike(DURATION_PATTERN), F.regexp_extract(text, "^[0-9]+", 0).try_cast("bigint"))
+    in_minutes = text.endswith(" min")
+    return rows.withColumns({"minutes": F.when(in_minutes, number), "seasons": F.when(~in_minutes, number)})
+
+
 def clean_catalog(titles: DataFrame) -> DataFrame:
     """The distinct catalog rows typed: dates, numeric durations and lists.
 
@@ -70,19 +86,14 @@ def clean_catalog(titles: DataFrame) -> DataFrame:
     that dates and durations were read from stay in ``date_text`` and
     ``duration_text``, from which ``unreadable`` reports.
     """
-    moved = F.col("duration").isNull() & F.coalesce(F.col("rating").rlike(DURATION_PATTERN), F.lit(False))
-    rows = exact_dedup(titles).withColumn("duration_text", F.when(moved, F.col("rating")).otherwise(F.col("duration")))
-    text = F.col("duration_text")
-    number = F.when(text.rlike(DURATION_PATTERN), F.regexp_extract(text, "^[0-9]+", 0).try_cast("bigint"))
 
     def names(c: str) -> Column:
         return F.coalesce(people(c), F.array().cast("array<string>"))
 
-    return rows.select(
+    return with_running_times(exact_dedup(titles)).select(
         "show_id", "type", "title", names("director").alias("directors"), names("cast").alias("actors"),
         names("country").alias("countries"), F.when(is_valid_date_text(), parse_date_added()).alias("date_added"),
-        "release_year", F.when(~moved, F.col("rating")).alias("rating"),
-        F.when(text.endswith(" min"), number).alias("minutes"), F.when(~text.endswith(" min"), number).alias("seasons"),
+        "release_year", "rating", "minutes", "seasons",
         names("listed_in").alias("genres"), "description", F.col("date_added").alias("date_text"), "duration_text",
     )
 
