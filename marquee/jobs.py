@@ -32,7 +32,7 @@ from marquee.session import fresh_dir, shared_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
 from marquee.sources.tables import read_changes, read_export_records, read_titles, table_glob
-from marquee.streaming import catalog_stream, change_counts, export_load
+from marquee.streaming import catalog_stream, change_counts, change_rates, export_load
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,6 +338,12 @@ def daily_change_counts(spark: SparkSession, data_dir: str, target: str | None =
     return change_counts.read_counts(spark, tables)
 
 
+def change_rate_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    tables = change_rates.ChangeRateTables(target or fresh_dir(spark, "change_rate_windows"))
+    _run(change_rates.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
+    return change_rates.read_hours(spark, tables)
+
+
 def incremental_export_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     tables = export_load.ExportLoadTables(target or fresh_dir(spark, "incremental_export_load"))
     _run(export_load.start(spark, table_glob(data_dir, "export_records"), tables, base_path=data_dir))

@@ -12,7 +12,7 @@ from marquee.operators.partition_merge import superseded_versions
 from marquee.plans import changes, views
 from marquee.sources import csv_export
 from marquee.sources.tables import read_changes, read_export_records, read_titles
-from marquee.streaming import catalog_stream, change_counts, export_load
+from marquee.streaming import catalog_stream, change_counts, change_rates, export_load
 
 
 def _land(df, order, parts, folder):
@@ -109,3 +109,24 @@ def test_export_load_replaces_redelivered_files(spark, data_dir):
     parsed = csv_export.data_records(records)
     assert _rows(export_load.read_catalog(spark, tables)) == _rows(csv_export.catalog_rows(parsed, keep=["file_name"]))
     assert _rows(export_load.read_quarantine(spark, tables)) == _rows(csv_export.quarantined(parsed))
+
+
+def test_hourly_rates_become_final_and_keep_no_events(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="marquee-stream-")
+    feed = read_changes(spark, data_dir)
+    _land(feed, ["arrived_at", "change_id"], 4, f"{root}/landing")
+    tables = change_rates.ChangeRateTables(f"{root}/tables")
+    change_rates.start(spark, f"{root}/landing/part0[1-2]", tables, max_files_per_trigger=1).awaitTermination()
+    early = _rows(change_rates.read_live(spark, tables.root, tables.hours, change_rates.HOURS_SCHEMA, "day").filter("final").select("hour_start", "events", "listings"))
+    change_rates.start(spark, f"{root}/landing/part*", tables, max_files_per_trigger=1).awaitTermination()
+    late = F.col("arrived_at") > F.col("changed_at") + F.expr("INTERVAL 24 HOURS")
+    events = changes.dedup_feed(feed)
+    want = events.filter(~late).groupBy(F.date_trunc("hour", "changed_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("show_id").alias("listings")
+    )
+    found = _rows(change_rates.read_hours(spark, tables))
+    assert found == _rows(want) and early and not early - found
+    assert change_rates.read_late(spark, tables).count() == events.filter(late).count() > 0
+    left = change_rates.read_live(spark, tables.root, tables.events, change_rates.EVENTS_SCHEMA, "day")
+    last = feed.agg(F.max("arrived_at")).first()[0]
+    assert 0 < left.count() < events.count() / 2 and (last.date() - left.agg(F.min("day")).first()[0]).days <= 2
