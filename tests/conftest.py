@@ -13,7 +13,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("marquee-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -22,11 +22,11 @@ def spark() -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
-        .getOrCreate()
     )
+    session = builder.getOrCreate()
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    conf = session.sparkContext.getConf()
-    if not conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
