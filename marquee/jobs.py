@@ -495,3 +495,8 @@ def stored_actor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "actor_sketches")
     actor_sketches.build(_titles(spark, data_dir), path)
     return actor_sketches.actors_to_date(spark, path)
+
+
+def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog as CSV files that other tools, and the export jobs here, can read."""
+    return csv_export.write_csv(_titles(spark, data_dir), fresh_dir(spark, "catalog_csv_export"))

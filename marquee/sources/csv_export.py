@@ -136,3 +136,29 @@ def file_summary(records: DataFrame) -> DataFrame:
             "last_received_at",
         )
     )
+
+
+def csv_record() -> Column:
+    """A catalog row as a CSV record: quotes only around fields that need them, nothing for a missing value."""
+
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when((text == "") | text.rlike('[,"\\n\\r]'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *map(field, CATALOG_COLUMNS))
+
+
+def write_csv(titles: DataFrame, path: str) -> DataFrame:
+    """Write the catalog as CSV files in the layout of the exports, replacing earlier ones at ``path``; returns the records.
+
+    Each task writes one file, and the header goes in front of its first
+    record. One more file has just the header, also for an empty catalog.
+    """
+    records = titles.select(csv_record().alias("record"))
+    first_of_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = records.select(F.when(first_of_task, F.concat(F.lit(EXPORT_HEADER + "\n"), "record")).otherwise(F.col("record")).alias("line"))
+    # Spark writes a file for the first task even if it has no rows, so that task gets the header.
+    header = titles.sparkSession.range(0, 1, 1, 1).select(F.lit(EXPORT_HEADER).alias("line"))
+    header.unionByName(lines).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    return records

@@ -4,14 +4,16 @@ import csv
 import datetime as dt
 import io
 import re
+import tempfile
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from marquee.schema import EXPORT_HEADER, EXPORT_RECORDS_SCHEMA
 from marquee.sources import csv_export
-from marquee.sources.tables import read_export_records
+from marquee.sources.tables import read_export_records, read_titles
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
 
@@ -96,3 +98,26 @@ def test_hand_made_records(spark):
     assert summary["f1"].header_ok and not summary["f2"].header_ok
     assert (summary["f1"].deliveries, summary["f1"].data_records, summary["f1"].accepted) == (1, 8, 2)
     assert (summary["f2"].deliveries, summary["f2"].data_records, summary["f2"].rejected) == (2, 1, 0)
+
+
+def test_written_files_give_the_catalog_back(spark, data_root):
+    titles = read_titles(spark, f"{data_root}/sf0.001").repartition(3)
+    odd = [("s\\", "Movie", ' "q", ', "", None, "a\r\nb", " x ", None, "#", "'", ",", "\\"), ("", *[None] * 11)]
+    titles = titles.unionByName(spark.createDataFrame(odd, titles.schema))
+    path = tempfile.mkdtemp(prefix="marquee-csv-") + "/catalog"
+    csv_export.write_csv(titles.limit(5), path)
+    records = csv_export.write_csv(titles, path)
+    rows, lines = Counter(), Counter()
+    for file in Path(path).glob("part-*"):
+        text = file.read_bytes().decode()
+        assert text.startswith(EXPORT_HEADER + "\n")
+        rows.update(map(tuple, list(csv.reader(io.StringIO(text, newline=""), strict=True))[1:]))
+        lines.update(text)
+    expected = Counter(tuple("" if v is None else str(v) for v in r) for r in titles.collect())
+    assert rows == expected
+    written = [r.record for r in records.collect()]
+    assert len(written) == titles.count() and ('s\\,Movie," ""q"", ","",,"a\r\nb", x ,,#,\',",",\\') in written
+    files = len(list(Path(path).glob("part-*")))
+    assert lines == Counter("\n".join(written) + "\n") + Counter((EXPORT_HEADER + "\n") * files)
+    csv_export.write_csv(titles.limit(0), path)
+    assert [f.read_text() for f in Path(path).glob("part-*")] == [EXPORT_HEADER + "\n"]
