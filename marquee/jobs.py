@@ -32,7 +32,7 @@ from marquee.session import fresh_dir, shared_dir
 from marquee.sources import csv_export
 from marquee.sources.sinks import replace_table
 from marquee.sources.tables import read_changes, read_export_records, read_titles, table_glob
-from marquee.streaming import catalog_stream, change_counts, change_rates, export_load
+from marquee.streaming import catalog_stream, change_counts, change_rates, export_load, flaps
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +344,14 @@ def change_rate_windows(spark: SparkSession, data_dir: str, target: str | None =
     return change_rates.read_hours(spark, tables)
 
 
+def listing_flaps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Listings that were deleted and came back, among them those deleted by mistake."""
+    tables = flaps.FlapTables(target or fresh_dir(spark, "listing_flaps"))
+    flaps.initialize(_titles(spark, data_dir), tables)
+    _run(flaps.start(spark, table_glob(data_dir, "title_changes"), tables, base_path=data_dir))
+    return flaps.read_flaps(spark, tables)
+
+
 def incremental_export_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     tables = export_load.ExportLoadTables(target or fresh_dir(spark, "incremental_export_load"))
     _run(export_load.start(spark, table_glob(data_dir, "export_records"), tables, base_path=data_dir))

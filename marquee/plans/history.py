@@ -41,6 +41,29 @@ def live_listing_counts(titles: DataFrame, changes: DataFrame) -> DataFrame:
     return periods.select("genre", since.alias("since"), "until", "listings")
 
 
+def listing_gaps(moments: DataFrame) -> DataFrame:
+    """The times between a listing's deletion and its return.
+
+    ``moments`` holds one row per listing and change: ``show_id``,
+    ``changed_at`` and whether the listing was there from then on
+    (``listed``). A null ``changed_at`` stands for the beginning. All moments
+    up to a listing's return share the version before them, so the first
+    deletion and the return are found by grouping on that version.
+    """
+    moment = F.coalesce("changed_at", F.lit(BEGINNING).cast("timestamp"))
+    versions = moments.filter("listed").select("show_id", moment.alias("since"))
+    events = moments.filter("changed_at is not null").select(
+        "show_id", "changed_at", "listed", (F.col("changed_at") - F.expr("INTERVAL 0.000001 SECOND")).alias("just_before")
+    )
+    follows = as_of(events, versions, "show_id", "just_before", "since", "version").filter("version is not null")
+    gaps = follows.groupBy("show_id", F.col("version.since").alias("since")).agg(
+        F.min(F.when(~F.col("listed"), F.col("changed_at"))).alias("deleted_at"),
+        F.min(F.when(F.col("listed"), F.col("changed_at"))).alias("restored_at"),
+    )
+    within_day = F.col("restored_at") <= F.col("deleted_at") + F.expr("INTERVAL 24 HOURS")
+    return gaps.filter("deleted_at is not null and restored_at is not null").select("show_id", "deleted_at", "restored_at", within_day.alias("within_day"))
+
+
 def _known(column: str) -> Column:
     """A catalog value as text, null if it stands for a missing one."""
     text = F.col(column).cast("string")

@@ -14,7 +14,7 @@ ORDERED = {
     "consistent_genres": 1,
     "genre_keywords": 1,
 }
-STREAMS = {"streaming_catalog_upsert", "streaming_genre_counts", "daily_change_counts", "change_rate_windows", "incremental_export_load"}
+STREAMS = {"streaming_catalog_upsert", "streaming_genre_counts", "daily_change_counts", "change_rate_windows", "listing_flaps", "incremental_export_load"}
 
 
 @pytest.mark.parametrize("name", NAMES)

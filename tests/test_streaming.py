@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators.partition_merge import superseded_versions
 from marquee.plans import changes, views
+from marquee.plans.catalog_tables import listing_history
 from marquee.sources import csv_export
 from marquee.sources.tables import read_changes, read_export_records, read_titles
-from marquee.streaming import catalog_stream, change_counts, change_rates, export_load
+from marquee.streaming import catalog_stream, change_counts, change_rates, export_load, flaps
 
 
 def _land(df, order, parts, folder):
@@ -130,3 +131,31 @@ def test_hourly_rates_become_final_and_keep_no_events(spark, data_dir):
     left = change_rates.read_live(spark, tables.root, tables.events, change_rates.EVENTS_SCHEMA, "day")
     last = feed.agg(F.max("arrived_at")).first()[0]
     assert 0 < left.count() < events.count() / 2 and (last.date() - left.agg(F.min("day")).first()[0]).days <= 2
+
+
+def test_flaps_are_corrected_by_late_events(spark, data_dir):
+    """The final report equals the gaps between each listing's versions, whatever the order of delivery."""
+    root = tempfile.mkdtemp(prefix="marquee-stream-")
+    titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
+    # Few listings with many changes, so that deletions and returns follow each other.
+    feed = feed.withColumn("show_id", F.concat(F.lit("s"), F.pmod("change_id", F.lit(5)))).withColumn(
+        "op", F.when(F.pmod(F.hash("change_id"), F.lit(3)) == 0, " Delete").otherwise(F.col("op"))
+    )
+    titles = titles.limit(2).withColumn("show_id", F.lit("s1"))
+    _land(feed, [F.hash("change_id"), "arrived_at"], 3, f"{root}/landing")
+    tables = flaps.FlapTables(f"{root}/tables", buckets=4)
+    flaps.initialize(titles, tables)
+    flaps.start(spark, f"{root}/landing/part01", tables).awaitTermination()
+    early = _rows(flaps.read_flaps(spark, tables))
+    flaps.start(spark, f"{root}/landing/part*", tables, max_files_per_trigger=1).awaitTermination()
+    versions = {}
+    for row in listing_history(titles, feed).select("show_id", "valid_from", "valid_to").distinct().collect():
+        versions.setdefault(row.show_id, []).append(row)
+    want = Counter()
+    for show_id, rows in versions.items():
+        rows.sort(key=lambda r: (r.valid_from is not None, r.valid_from))
+        for before, after in zip(rows, rows[1:], strict=False):
+            if before.valid_to < after.valid_from:
+                want[show_id, before.valid_to, after.valid_from, (after.valid_from - before.valid_to).total_seconds() <= 86400] += 1
+    assert _rows(flaps.read_flaps(spark, tables)) == want
+    assert early - want and len({key[3] for key in want}) == 2
