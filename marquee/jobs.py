@@ -27,6 +27,7 @@ from marquee.plans import (
     search,
     similarity,
     views,
+    works,
 )
 from marquee.session import fresh_dir, shared_dir
 from marquee.sources import csv_export
@@ -370,6 +371,12 @@ def catalog_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_analyses(_titles(spark, data_dir), fresh_dir(spark, "catalog_analysis_run"))
 
 
+def catalog_refresh_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Consolidate, clean, check and analyse the catalog; ``target`` names the folder whose tables are replaced."""
+    out = target or fresh_dir(spark, "catalog_refresh_run")
+    return runs.refresh(_titles(spark, data_dir), _export_records(spark, data_dir), _changes(spark, data_dir), out)
+
+
 def catalog_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog twice at one path; the second write replaces the first."""
     path = fresh_dir(spark, "catalog_table_replace")
@@ -443,12 +450,7 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one current catalog from loaded rows, exports and changes, and the rejected export records."""
     out = fresh_dir(spark, "catalog_consolidation")
-    parsed = catalog_tables.without_id(csv_export.data_records(_export_records(spark, data_dir)))
-    parsed = replace_table(parsed, f"{out}/parsed")
-    replace_table(csv_export.quarantined(parsed), f"{out}/quarantine")
-    exported = csv_export.catalog_rows(parsed, keep=["received_at", "record_id"])
-    merged = catalog_tables.consolidate(_titles(spark, data_dir), exported, _changes(spark, data_dir))
-    return replace_table(merged, f"{out}/catalog")
+    return runs.write_consolidated(_titles(spark, data_dir), _export_records(spark, data_dir), _changes(spark, data_dir), out)[0]
 
 
 def catalog_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,6 +461,11 @@ def catalog_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.drop("date_text", "duration_text")
 
 
+def catalog_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one record per film or show, merged from all rows that describe it."""
+    return replace_table(works.catalog_works(_titles(spark, data_dir)), fresh_dir(spark, "catalog_works"))
+
+
 def catalog_search(spark: SparkSession, data_dir: str, phrase: str = "haunted island detective") -> DataFrame:
     """Store the catalog's search index and rank its listings by relevance to ``phrase``."""
     path = fresh_dir(spark, "catalog_search")

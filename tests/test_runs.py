@@ -3,12 +3,14 @@
 import tempfile
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.plans import analyses, runs
 from marquee.plans.views import country_genres
 from marquee.sources.sinks import replace_table
-from marquee.sources.tables import read_titles
+from marquee.sources.tables import read_changes, read_export_records, read_titles
+from tests.compare import assert_same_rows, reference_sql
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,25 @@ def test_analysis_run_replaces_and_counts(spark, titles):
         assert spark.read.parquet(f"{out}/{name}").count() == report[name]
 
 
+def test_refresh_analyses_the_consolidated_catalog(spark, data_root, titles):
+    """Every table of a second run equals its reference SQL over the catalog that the run made."""
+    data_dir, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="marquee-run-")
+    records, changes = read_export_records(spark, data_dir), read_changes(spark, data_dir)
+    # One listing has no type, which makes a group of its own.
+    untyped = titles.limit(1).selectExpr("'s-untyped' AS show_id", "cast(null AS string) AS type", *(f"`{c}`" for c in titles.columns[2:]))
+    loaded = titles.unionByName(untyped)
+    first = {r.table_name: r.row_count for r in runs.refresh(loaded, records, changes, out).collect()}
+    second = {r.table_name: r.row_count for r in runs.refresh(loaded, records, changes, out).collect()}
+    assert first == second and len(second) == 21 and second["quarantine"] > 0
+    catalog = tempfile.mkdtemp(prefix="marquee-catalog-")
+    pq.write_table(pq.read_table(f"{out}/catalog_consolidation"), f"{catalog}/titles.parquet")
+    for name in [*runs.ANALYSES, "catalog_quality_report"]:
+        stored = spark.read.parquet(f"{out}/{name}")
+        assert stored.count() == second[name]
+        if name != "genre_keywords":  # has no reference SQL
+            assert_same_rows(stored, catalog, reference_sql(name))
+
+
 def test_table_replace_keeps_one_copy(spark, titles):
     path = tempfile.mkdtemp(prefix="marquee-table-") + "/catalog"
     replace_table(titles, path)
