@@ -138,11 +138,15 @@ def _search(projection: Projection, k: int, reach: float):
 def nearest(
     vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: str = "embedding", k: int = 20,
     dims: int = 12, confidence: float = 0.98, sample_rows: int = 20_000, cell_rows: int = 8192, max_cells: int = 4096,
+    query_rows: int = 8192,
 ) -> DataFrame:
     """For each row that ``is_query`` picks, the ``k`` other rows with the largest inner product.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
-    product in double precision. Ties go to the smaller id.
+    product in double precision. Ties go to the smaller id. A task searches a
+    cell for about ``query_rows`` queries; a cell that more come to is searched
+    by several tasks. Rows that repeat an id count as one where their vectors
+    are equal.
     """
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks")
@@ -187,20 +191,28 @@ def nearest(
 
     indexed = points.select("node", "v", "first_id", cell_of("v").alias("cell"), F.pmod("node", F.lit(parts)).alias("part"))
     asked = points.join(rows.filter("asks").select("node").distinct(), "node", "left_semi").select("node", "v", home_of("v").alias("home"))
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("part")
     search = _search(projection, k + 1, reach)
 
+    def numbers(upto: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), upto - 1))
+
     def searched(queries: DataFrame) -> DataFrame:
-        own = queries.select(*(F.col(c).alias(c) for c in queries.columns))  # apart from the indexed columns of the same rows
-        return indexed.groupBy("cell", "part").cogroup(own.groupBy("cell", "part")).applyInPandas(search, "query long, point long, score double")
+        # One row per cell at the most, so never more than ``max_cells``. Cells without queries take no part.
+        blocks = queries.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / query_rows).alias("blocks"))
+        own = queries.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        # Named anew to be told from the same rows' columns in ``indexed``.
+        own = own.select(numbers(F.lit(parts).cast("long")).alias("part"), *(F.col(c).alias(c) for c in ("cell", "block", "node", "v", "floor")))
+        held = indexed.join(F.broadcast(blocks), "cell").withColumn("block", numbers(F.col("blocks"))).drop("blocks")
+        task = ["cell", "part", "block"]
+        return held.groupBy(*task).cogroup(own.groupBy(*task)).applyInPandas(search, "query long, point long, score double")
 
     nothing = F.lit(float("-inf"))
-    near = stored(searched(asked.select("node", "v", F.col("home").alias("cell"), nothing.alias("floor"), every_part)), "near")
+    near = stored(searched(asked.select("node", "v", F.col("home").alias("cell"), nothing.alias("floor"))), "near")
     ranked = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "point"))
     floors = near.withColumn("n", ranked).filter(F.col("n") == k + 1).select(F.col("query").alias("node"), F.col("score").alias("floor"))
     bounded = asked.join(floors, "node", "left").withColumn("floor", F.coalesce("floor", nothing))
-    further = bounded.select("node", "v", "floor", F.explode(others_of("v", "floor", "home")).alias("cell"))
-    found = near.unionByName(searched(further.select("*", every_part)))
+    still_open = stored(bounded.select("node", "v", "floor", others_of("v", "floor", "home").alias("cells")), "open_cells")
+    found = near.unionByName(searched(still_open.select("node", "v", "floor", F.explode("cells").alias("cell"))))
 
     named = found.join(points.select(F.col("node").alias("point"), "ids", "first_id"), "point")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
