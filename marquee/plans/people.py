@@ -1,8 +1,8 @@
 """Credits of actors and directors, and who works with whom.
 
 A person is a trimmed, non-blank name from ``cast`` or ``director``; a name
-listed twice on one row is credited once for that row. Pair queries emit
-the pairs of each row and aggregate them map-side before the shuffle.
+listed twice on one row is credited once for that row. Pairs of
+actors are counted by number, and named only if they are in the result.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.lists import pair_rows, people
+from marquee.functions.lists import people, sorted_people
+from marquee.operators.groups import numbered_groups, repeated_pairs
 from marquee.schema import MOVIE, TV_SHOW
 
 
@@ -46,12 +47,13 @@ def director_actor_pairs(titles: DataFrame) -> DataFrame:
     return pairs.groupBy("director", "actor").agg(F.count(F.lit(1)).alias("titles"))
 
 
-def costar_pair_counts(titles: DataFrame) -> DataFrame:
-    """Rows crediting each unordered pair of distinct actors (``actor_a < actor_b``)."""
-    pairs = pair_rows(titles, F.array_sort(people("cast")), "actor_a", "actor_b")
-    return pairs.groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("titles"))
-
-
 def costar_pairs(titles: DataFrame, min_titles: int = 2) -> DataFrame:
-    """Actor pairs credited together on at least ``min_titles`` rows."""
-    return costar_pair_counts(titles).filter(F.col("titles") >= min_titles)
+    """Actor pairs (``actor_a < actor_b``) credited together on at least ``min_titles`` rows."""
+    casts = titles.select(sorted_people("cast").alias("members")).filter(F.array_size("members") > 1)
+    # An actor on fewer rows has no such pair.
+    names, sets = numbered_groups(casts.groupBy("members").agg(F.count(F.lit(1)).alias("times")), least=min_titles)
+    pairs = repeated_pairs(sets, min_titles)
+    one, other = (names.select(F.col("id").alias(k), F.col("name").alias(f"name_{k}")) for k in "ab")
+    return pairs.join(one, "a").join(other, "b").select(
+        F.least("name_a", "name_b").alias("actor_a"), F.greatest("name_a", "name_b").alias("actor_b"), "times"
+    ).withColumnRenamed("times", "titles")
