@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from marquee.operators.graph import pagerank
 from marquee.plans import network
 from marquee.sources.tables import read_titles
 
@@ -70,3 +71,14 @@ def test_pagerank(graph):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[a] - rank[a]) / rank[a] for a in nodes) < 1e-3
+
+
+def test_pagerank_counts_a_pair_of_several_groups_once(spark):
+    # A path 1 - 2 - 3 whose first link is in three groups, and 4 on its own.
+    groups = [(0, [1, 2]), (1, [2, 1]), (2, [1, 2]), (3, [2, 3]), (4, [4])]
+    found = {r.id: r.pagerank for r in pagerank(spark.createDataFrame(groups, "group long, members array<long>")).collect()}
+    rank = dict.fromkeys([1, 2, 3, 4], 0.25)
+    for _ in range(200):
+        base = 0.15 / 4 + 0.85 * rank[4] / 4
+        rank = {1: base + 0.85 * rank[2] / 2, 2: base + 0.85 * (rank[1] + rank[3]), 3: base + 0.85 * rank[2] / 2, 4: base}
+    assert found == pytest.approx(rank, rel=1e-5)
