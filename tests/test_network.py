@@ -4,7 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from marquee.operators.graph import pagerank
+from marquee.operators.graph import bfs_distances, pagerank
 from marquee.plans import network
 from marquee.sources.tables import read_titles
 
@@ -82,3 +82,9 @@ def test_pagerank_counts_a_pair_of_several_groups_once(spark):
         base = 0.15 / 4 + 0.85 * rank[4] / 4
         rank = {1: base + 0.85 * rank[2] / 2, 2: base + 0.85 * (rank[1] + rank[3]), 3: base + 0.85 * rank[2] / 2, 4: base}
     assert found == pytest.approx(rank, rel=1e-5)
+
+
+def test_distances_pass_groups_in_a_row(spark):
+    groups = [(0, [1, 2, 3]), (1, [3, 4]), (2, [4, 5, 1]), (3, [5, 6]), (4, [7, 8])]
+    found = bfs_distances(spark.createDataFrame(groups, "group long, members array<long>"), 2).collect()
+    assert sorted((r.id, r.distance) for r in found) == [(1, 1), (2, 0), (3, 1), (4, 2), (5, 2), (6, 3)]
