@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.quality import exact_dedup
+from marquee.session import shared_dir
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Terms that one task counts.
+TERMS_PER_TASK = 1_000_000
 
 
 def terms(text: Column) -> Column:
@@ -23,10 +26,14 @@ def terms(text: Column) -> Column:
 
 def build_index(titles: DataFrame, path: str) -> None:
     """Write the search index of a catalog to ``path``, replacing an earlier one."""
-    rows = exact_dedup(titles).select("show_id", F.concat(terms(F.col("title")), terms(F.col("description"))).alias("terms"))
-    listings = rows.groupBy("show_id").agg(F.sum(F.array_size("terms").cast("long")).alias("length"))
-    listings.write.mode("overwrite").parquet(f"{path}/listings")
-    counts = rows.select("show_id", F.explode("terms").alias("term")).groupBy("show_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    shared_dir(titles.sparkSession)
+    documents = exact_dedup(titles).select("show_id", F.concat(terms(F.col("title")), terms(F.col("description"))).alias("terms")).checkpoint()
+    documents.groupBy("show_id").agg(F.sum(F.array_size("terms").cast("long")).alias("length")).write.mode("overwrite").parquet(f"{path}/listings")
+    listings = titles.sparkSession.read.parquet(f"{path}/listings")
+    # A listing's terms move together, packed; counting them needs no further move.
+    tasks = (listings.agg(F.sum("length")).first()[0] or 0) // TERMS_PER_TASK + 1
+    together = documents.repartition(max(tasks, titles.sparkSession.sparkContext.defaultParallelism), "show_id")
+    counts = together.select("show_id", F.explode("terms").alias("term")).groupBy("show_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     postings = counts.join(listings, "show_id").repartitionByRange("term", "show_id").sortWithinPartitions("term")
     postings.write.mode("overwrite").parquet(f"{path}/postings")
 

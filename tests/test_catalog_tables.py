@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import catalog_tables, changes, search, views
 from marquee.schema import CATALOG_COLUMNS, CHANGES_SCHEMA, TITLES_SCHEMA
@@ -101,3 +102,17 @@ def test_views_answer_sql(spark, titles):
     assert list(found) == views.VIEWS and found["rating_details"] == (6, views.RATING_DETAIL_COLUMNS)
     assert spark.sql("SELECT count(*) FROM rating_details r JOIN titles t ON r.title = t.title").first()[0] == 4 + 1 + 1 + 4
     assert {r.row_count for r in views.describe_views(titles.limit(0)).collect()} == {0}
+
+
+def test_index_takes_each_listing_from_the_catalog_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        taken.add(1)
+        return title
+
+    rows = [(f"s{i}", "Movie", f"Made up {i}", *[None] * 9) for i in range(20)]
+    titles = spark.createDataFrame(rows, TITLES_SCHEMA).withColumn("title", counted("title"))
+    search.build_index(titles, fresh_dir(spark, "search"))
+    assert taken.value == 20
