@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from marquee import jobs
-from marquee.operators.graph import core_numbers
+from marquee.operators.graph import core_numbers, group_cores
 from marquee.plans import actor_sketches, patterns
 from marquee.schema import CATALOG_COLUMNS, TITLES_SCHEMA
 from marquee.session import fresh_dir
@@ -43,6 +43,17 @@ def test_cores_equal_peeling(spark, data_root):
     assert {r.node: (r.core, r.degree) for r in found} == {n: (c, len(neighbours[n])) for n, c in _cores(neighbours).items()}
 
 
+def test_cores_of_groups_that_share_pairs(spark):
+    rng = random.Random(15)
+    groups = [(i, sorted(rng.sample(range(30), rng.choice([1, 2, 3, 9])))) for i in range(25)] + [(25, list(range(60, 75))), (26, [80])]
+    neighbours = defaultdict(set)
+    for _, members in groups:
+        for n in members:
+            neighbours[n] |= set(members) - {n}
+    found = group_cores(spark.createDataFrame(groups, "group long, members array<long>")).collect()
+    assert {r.id: (r.core, r.degree) for r in found} == {n: (c, len(neighbours[n])) for n, c in _cores(neighbours).items()}
+
+
 def test_costar_cores_of_a_catalog(spark, data_root):
     neighbours = defaultdict(set)
     for r in read_titles(spark, f"{data_root}/sf0.001").collect():
