@@ -13,6 +13,7 @@ from marquee.operators.timeline import as_of, running_periods
 from marquee.plans.catalog_tables import listing_history
 from marquee.plans.changes import DELETE, VALUE_COLUMNS, normalized_op
 from marquee.schema import CATALOG_COLUMNS
+from marquee.session import shared_dir
 from marquee.sources.csv_export import NA_MARKERS
 
 #: Stands for the beginning of the history, before every change.
@@ -81,7 +82,9 @@ def export_as_of_listing(exported: DataFrame, titles: DataFrame, changes: DataFr
     values = [c for c in CATALOG_COLUMNS if c != "show_id"]
     records = exported.filter("show_id is not null").select("record_id", "received_at", "show_id", *(_known(c).alias(c) for c in values))
     events = counting_events(changes).select("show_id", "changed_at", "op", *(_known(c).alias(c) for c in values))
-    found = as_of(records, events, "show_id", "received_at", "changed_at", "event")
+    shared_dir(titles.sparkSession)
+    # All that follows reads this, so it is worked out once.
+    found = as_of(records, events, "show_id", "received_at", "changed_at", "event").checkpoint()
 
     def named(differs: dict[str, Column]) -> Column:
         return F.filter(F.array(*(F.when(d, F.lit(c)) for c, d in differs.items())), lambda c: c.isNotNull())
@@ -91,8 +94,10 @@ def export_as_of_listing(exported: DataFrame, titles: DataFrame, changes: DataFr
     after_change = changed.select("record_id", "show_id", F.col("event.changed_at").alias("valid_from"), F.lit(True).alias("listed"), (F.size(differing) == 0).alias("same"), differing.alias("differing"))
     deleted = found.filter(F.col("event.op") == DELETE).select("record_id", "show_id", F.lit(False).alias("listed"))
 
-    loaded = titles.filter("show_id is not null").select("show_id", *(_known(c).alias(c) for c in values)).distinct()
-    before = found.filter("event is null").drop("event").join(loaded.select("show_id").distinct().withColumn("listed", F.lit(True)), "show_id", "left")
+    before = found.filter("event is null").drop("event")
+    asked = titles.join(before.select("show_id"), "show_id", "left_semi")
+    loaded = asked.select("show_id", *(_known(c).alias(c) for c in values)).distinct()
+    before = before.join(loaded.select("show_id").distinct().withColumn("listed", F.lit(True)), "show_id", "left")
     unlisted = before.filter("listed is null").select("record_id", "show_id", F.lit(False).alias("listed"))
     before = before.filter("listed")
 

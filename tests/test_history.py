@@ -64,6 +64,14 @@ def test_exports_meet_the_listing_of_their_time(tables):
     assert len(found) == 300 and len(states) >= 4
 
 
+def test_exports_are_placed_in_the_history_once(tables, capsys):
+    exported, titles, changes = tables
+    history.export_as_of_listing(exported, titles, changes).explain()
+    plan = capsys.readouterr().out
+    # Every state is told from stored matches, with no walk along the timeline left to do.
+    assert "Scan ExistingRDD" in plan and "Window" not in plan
+
+
 def test_identical_exports_are_the_same(tables):
     _, titles, changes = tables
     current = listing_history(titles, changes).filter("valid_to is null").drop("valid_from", "valid_to").toPandas()
