@@ -85,7 +85,9 @@ def initialize(titles: DataFrame, tables: CatalogTables) -> None:
         "bucket", bucket_of("show_id", tables.buckets)
     )
     write_partitions(base, tables.catalog, "bucket")
-    write_partitions(_bucket_genre_counts(base), tables.genre_counts, "bucket")
+    # Counted from what was written, so that repeats aren't looked for twice.
+    written = read_version(spark, tables.catalog, CATALOG_TABLE_SCHEMA, 0)
+    write_partitions(_bucket_genre_counts(written), tables.genre_counts, "bucket")
     commit(spark, tables.root, 0)
 
 

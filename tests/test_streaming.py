@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.partition_merge import superseded_versions
+from marquee.operators.partition_merge import superseded_versions, write_partitions
 from marquee.plans import changes, views
 from marquee.plans.catalog_tables import listing_history
 from marquee.sources import csv_export
@@ -32,6 +32,14 @@ def data_dir(data_root):
     return f"{data_root}/sf0.001"
 
 
+def test_a_bucket_is_written_by_one_task(spark):
+    root = tempfile.mkdtemp(prefix="marquee-partitions-")
+    rows = spark.range(400, numPartitions=8).withColumn("bucket", (F.col("id") % 4).cast("int"))
+    write_partitions(rows, root, "bucket")
+    stored = spark.read.parquet(f"{root}/version=0")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 4
+
+
 def test_catalog_upsert_survives_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="marquee-stream-")
     titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
