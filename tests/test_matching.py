@@ -60,3 +60,14 @@ def test_matches_all_pairs(spark):
     want = _all_pairs(exported, titles)
     assert len(want) > 20 and len(rows) == len(want)
     assert {(r.export_show_id, r.show_id): r.edit_distance for r in rows} == want
+
+
+def test_an_edit_changes_two_letter_pairs_at_the_most(spark):
+    titles = ["the long night", "the lung night", "the lng night", "the long  night", "harbour lights", "é", ""]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    marks = {r.title: r.m & (2**64 - 1) for r in df.select("title", matching._letter_pairs("title").alias("m")).collect()}
+    for a in titles:
+        for b in titles:
+            assert (marks[a] & ~marks[b]).bit_count() <= 2 * _distance(a, b)
+    assert 5 * (marks["the long night"] & ~marks["harbour lights"]).bit_count() > 2 * len("the long night")
+    assert marks["é"] == marks[""] == 0

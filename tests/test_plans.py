@@ -47,3 +47,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
 
 def test_quality_report_reads_the_catalog_once(spark, data_root):
     assert _plan(jobs.catalog_quality_report(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
+
+
+def test_exported_records_are_parsed_once(spark, data_root):
+    assert _plan(jobs.export_title_matches(spark, f"{data_root}/sf0.001")).count("regexp_extract_all") == 1
