@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from marquee.llm.common import runs_of
 
 UNDETERMINED = "und"
-SLICE_CHARS = 2_000_000
+#: Characters whose trigrams are looked at together. They take some 60 bytes each, which a worker process may keep.
+SLICE_CHARS = 200_000
 
 
 @functools.cache

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import language
 from marquee.llm.language import language_of, learn_languages
 from marquee.llm.ngram_lm import _answer, _from_planes, _planes, score_texts
 from marquee.llm.toxicity import learn_toxicity, toxicity_of
@@ -85,3 +87,13 @@ def test_counts_beyond_32_bits():
     found = _answer(asked)
     assert [_from_planes(x).tolist() for x in found.every[:3]] == [[9_000_000_000, 3, 0]] * 3
     assert found.n_all.iloc[-1] == 9_000_000_000 and found.v_all.iloc[-1] == 1
+
+
+def test_trigrams_of_many_texts_take_little_memory():
+    batch = pd.DataFrame({"lang": "en", "text": ["some words of a text " * 100] * 1000})
+    tracemalloc.start()
+    counted = sum(int(part.n.sum()) for part in language._count_trigrams(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 1000 * 100 * len("somewordsofatext")
+    assert peak < 40_000_000
