@@ -40,6 +40,16 @@ def test_a_bucket_is_written_by_one_task(spark):
     assert stored.count() == 400 and len(stored.inputFiles()) == 4
 
 
+def test_a_stream_writes_each_bucket_by_one_task(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="marquee-stream-")
+    read_changes(spark, data_dir).write.parquet(f"{root}/landing/part01")
+    tables = catalog_stream.CatalogTables(f"{root}/tables", buckets=4)
+    catalog_stream.initialize(read_titles(spark, data_dir), tables)
+    catalog_stream.start(spark, f"{root}/landing/part*", tables).awaitTermination()
+    for table in (tables.catalog, tables.genre_counts):
+        assert len(spark.read.parquet(f"{table}/version=1").inputFiles()) == 4
+
+
 def test_catalog_upsert_survives_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="marquee-stream-")
     titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
