@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.plans import catalog_tables, changes, search, views
 from marquee.schema import CATALOG_COLUMNS, CHANGES_SCHEMA, TITLES_SCHEMA
 from marquee.session import fresh_dir
+from marquee.sources.sinks import replace_table
 
 
 def listing(show_id, title, **values):
@@ -83,6 +84,16 @@ def test_clean_rows_are_typed(spark):
     ]
 
 
+def test_unreadable_values_are_found_in_one_pass(spark):
+    rows = [listing("a", "t", date_added="soon", duration="long"), listing(None, "t", duration=""), listing("b", "t")]
+    cleaned = replace_table(catalog_tables.clean_catalog(spark.createDataFrame(rows, TITLES_SCHEMA)), fresh_dir(spark, "clean_test"))
+    found = catalog_tables.unreadable(cleaned)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", "date_added", "soon"), ("a", "duration", "long"), (None, "duration", ""),
+    ]
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
 def test_search_scores_by_hand(spark):
     rows = [listing("a", "Haunted house", description="HAUNTED, island"), listing("b", "island_life"), listing("c", "x"), listing("c", "x")]
     path = fresh_dir(spark, "search_test")

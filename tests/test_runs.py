@@ -42,6 +42,21 @@ def test_analysis_run_replaces_and_counts(spark, titles):
         assert spark.read.parquet(f"{out}/{name}").count() == report[name]
 
 
+def test_analyses_share_their_counts(spark, titles, monkeypatch):
+    """Analyses that begin with the same counts read these, not the catalog."""
+    read_catalog = set()
+
+    def noted(table, path):
+        if any(file.endswith("titles.parquet") for file in table.inputFiles()):
+            read_catalog.add(path.rpartition("/")[2])
+        return replace_table(table, path)
+
+    monkeypatch.setattr(runs, "replace_table", noted)
+    runs.run_analyses(titles, tempfile.mkdtemp(prefix="marquee-run-"))
+    users = {name for _, names in runs.SHARED_COUNTS.values() for name in names}
+    assert len(users) == 7 and read_catalog == {*runs.ANALYSES, *runs.SHARED_COUNTS} - users
+
+
 def test_refresh_analyses_the_consolidated_catalog(spark, data_root, titles):
     """Every table of a second run equals its reference SQL over the catalog that the run made."""
     data_dir, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="marquee-run-")
