Score only the vectors that can still be among the nearest

Symptom: op3_nearest_vectors spent most of its CPU in Python, searching cells for queries whose nearest vectors lie elsewhere.
Evidence: On 51,282 vectors the two search stages took 55 of 77 task seconds. Every vector of a visited leaf was copied, multiplied out and sorted, though a query arrives with a score that its best vectors already reach. The last search stage passed 422,394 rows on for ranking, half of them below that score.
Fix: A matrix product over each visited leaf picks the vectors that reach this score. Only these are scored by the same sum as before, sorted and returned. Leaves are visited in the same order and the stopping test is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 819 -> 306 s, shuffle 0.21 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 112 -> 111 MB; at 6 GB of input CPU 13470 -> 3728 s, shuffle 6.95 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 282 -> 74 s, peak JVM execution memory of a task 672 -> 371 MB; with hot keys, at 0.6 GB of input CPU 492 -> 536 s, shuffle 0.15 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 109 -> 108 MB.

@@ -106,30 +106,47 @@ class Projection:
 
 
 def _search(projection: Projection, k: int, reach: float):
-    """Search one cell's vectors for all queries that came to it."""
+    """Search one cell's vectors for all queries that came to it.
+
+    ``floor`` is a score that ``k`` vectors elsewhere reach, so vectors below
+    it needn't be returned.
+    """
 
     def search(key: tuple, points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(points) and len(queries):
-            vectors, first = np.stack(points.v.to_numpy()), points.first_id.to_numpy()
+            vectors = np.stack(points.v.to_numpy())
             projected = projection.points(vectors)
             leaves = _leaves(projected)
             low, high = (np.stack([f(projected[r], axis=0) for r in leaves]) for f in (np.min, np.max))
+            # Rows in the order of the leaves, each of which is then a slice.
+            by_leaf = np.concatenate(leaves)
+            vectors, first, nodes = vectors[by_leaf], points.first_id.to_numpy()[by_leaf], points.node.to_numpy()[by_leaf]
+            ends = np.cumsum([len(r) for r in leaves])
+            leaves = [slice(end - len(r), end) for r, end in zip(leaves, ends, strict=True)]
+            numbers = np.arange(len(vectors))
             wanted = np.stack(queries.v.to_numpy())
+            # More than a matrix product and a sum of products can differ by, for a query of norm 1.
+            rounding = 4 * wanted.shape[1] * np.finfo(float).eps * projection.longest
             for node, q, at, floor in zip(queries.node, wanted, projection.queries(wanted), queries.floor, strict=True):
                 gap = np.maximum(0, np.maximum(low - at, at - high))
                 far = (gap * gap).sum(axis=1)
                 order, done, step = np.argsort(far), 0, 4
                 rows, scores, norm = np.empty(0, int), np.empty(0), np.sqrt((q * q).sum())
                 while done < len(order) and far[order[done]] <= reach * projection.squared_distance(floor, norm):
-                    new = np.concatenate([leaves[i] for i in order[done : done + step]])
-                    rows = np.concatenate([rows, new])
-                    scores = np.concatenate([scores, (vectors[new] * q).sum(axis=1)])
-                    best = np.lexsort((first[rows], -scores))[:k]
-                    rows, scores, done, step = rows[best], scores[best], done + step, step * 2
-                    if len(rows) == k:
-                        floor = max(floor, scores[-1])
-                out += [(node, p, s) for p, s in zip(points.node.to_numpy()[rows], scores, strict=True)]
+                    visited = [leaves[i] for i in order[done : done + step]]
+                    done, step = done + step, step * 2
+                    # The product is fast and picks the few rows that are then scored, always by the same sum, and sorted.
+                    near = np.concatenate([vectors[leaf] @ q for leaf in visited]) >= floor - rounding * norm
+                    if near.any():
+                        new = np.concatenate([numbers[leaf] for leaf in visited])[near]
+                        rows = np.concatenate([rows, new])
+                        scores = np.concatenate([scores, (vectors[new] * q).sum(axis=1)])
+                        best = np.lexsort((first[rows], -scores))[:k]
+                        rows, scores = rows[best], scores[best]
+                        if len(rows) == k:
+                            floor = max(floor, scores[-1])
+                out += [(node, p, s) for p, s in zip(nodes[rows], scores, strict=True)]
         return pd.DataFrame(out, columns=["query", "point", "score"])
 
     return search
