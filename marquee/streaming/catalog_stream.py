@@ -31,6 +31,7 @@ from marquee.operators.partition_merge import (
     read_live,
     read_partitions,
     read_version,
+    touched_partitions,
     write_partitions,
 )
 from marquee.plans.changes import DELETE, VALUE_COLUMNS, normalized_op
@@ -108,14 +109,14 @@ def apply_winners(winners: DataFrame, tables: CatalogTables, version: int) -> No
     w = winners.select("show_id", "_e.*").withColumn("bucket", bucket_of("show_id", tables.buckets))
     w = w.persist()
     try:
-        touched = w.select("bucket").distinct()
+        touched = touched_partitions(w, "bucket")
         current = read_partitions(spark, tables.root, tables.catalog, CATALOG_TABLE_SCHEMA, "bucket", touched, version - 1)
         kept = current.join(w.select("show_id"), "show_id", "left_anti")
         upserts = w.filter(F.col("op") != DELETE).select(*CATALOG_COLUMNS, "bucket")
         write_partitions(kept.unionByName(upserts), tables.catalog, "bucket", version)
         counts = _bucket_genre_counts(read_version(spark, tables.catalog, CATALOG_TABLE_SCHEMA, version))
         write_partitions(counts, tables.genre_counts, "bucket", version)
-        commit(spark, tables.root, version, "bucket", touched)
+        commit(spark, tables.root, version, touched)
     finally:
         w.unpersist()
 

@@ -23,6 +23,7 @@ from marquee.operators.partition_merge import (
     read_live,
     read_partitions,
     read_version,
+    touched_partitions,
     write_partitions,
 )
 from marquee.plans.changes import normalized_op
@@ -75,7 +76,7 @@ def merge_batch(batch: DataFrame, tables: ChangeCountTables, version: int) -> No
     spark = batch.sparkSession
     events = batch.dropDuplicates(["change_id"]).persist()
     try:
-        touched = events.select("change_date").distinct()
+        touched = touched_partitions(events, "change_date")
         current = read_partitions(spark, tables.root, tables.events, EVENTS_SCHEMA, "change_date", touched, version - 1)
         merged = current.unionByName(events).dropDuplicates(["change_id"])
         write_partitions(merged, tables.events, "change_date", version)
@@ -86,7 +87,7 @@ def merge_batch(batch: DataFrame, tables: ChangeCountTables, version: int) -> No
             .select("op", "events", "shows", "change_date")
         )
         write_partitions(counts, tables.counts, "change_date", version)
-        commit(spark, tables.root, version, "change_date", touched)
+        commit(spark, tables.root, version, touched)
     finally:
         events.unpersist()
 

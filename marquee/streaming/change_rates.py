@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.partition_merge import commit, committed_version, read_live, read_partitions, write_partitions
+from marquee.operators.partition_merge import commit, committed_version, read_live, read_partitions, touched_partitions, write_partitions
 from marquee.schema import CHANGES_SCHEMA
 
 LATEST = "INTERVAL 24 HOURS"
@@ -55,7 +55,7 @@ def merge_batch(batch: DataFrame, tables: ChangeRateTables, version: int) -> Non
         final_before = events.agg(F.max("arrived_at") - F.expr(LATEST)).first()[0]
         open_days = read_live(spark, tables.root, tables.events, EVENTS_SCHEMA, "day").select("day").distinct()
         is_final = F.coalesce((F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp") <= F.lit(final_before), F.lit(False))
-        touched = events.select("day").unionByName(open_days.filter(is_final)).distinct().persist()
+        touched = touched_partitions(events.select("day").unionByName(open_days.filter(is_final)), "day")
 
         def current(path: str, schema: T.StructType) -> DataFrame:
             return read_partitions(spark, tables.root, path, schema, "day", touched, version - 1)
@@ -70,8 +70,7 @@ def merge_batch(batch: DataFrame, tables: ChangeRateTables, version: int) -> Non
         hours = counted.groupBy("day", "hour_start").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("show_id").alias("listings"))
         write_partitions(hours.withColumn("final", is_final).select(*HOURS_SCHEMA.names).unionByName(closed), tables.hours, "day", version)
         write_partitions(counted.filter(~is_final).select(*EVENTS_SCHEMA.names), tables.events, "day", version)
-        commit(spark, tables.root, version, "day", touched)
-        touched.unpersist()
+        commit(spark, tables.root, version, touched)
     finally:
         events.unpersist()
 

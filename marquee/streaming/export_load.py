@@ -26,6 +26,7 @@ from marquee.operators.partition_merge import (
     read_live,
     read_partitions,
     read_version,
+    touched_partitions,
     write_partitions,
 )
 from marquee.schema import CATALOG_COLUMNS, EXPORT_RECORDS_SCHEMA, TITLES_SCHEMA
@@ -86,7 +87,7 @@ def merge_batch(batch: DataFrame, tables: ExportLoadTables, version: int) -> Non
     spark = batch.sparkSession
     records = batch.withColumn(BUCKET, bucket_of("file_name", tables.buckets)).persist()
     try:
-        touched = records.select(BUCKET).distinct()
+        touched = touched_partitions(records, BUCKET)
         seen = read_partitions(spark, tables.root, tables.deliveries, DELIVERIES_SCHEMA, BUCKET, touched, version - 1)
         deliveries = (
             seen.select("file_name", "received_at", BUCKET)
@@ -110,7 +111,7 @@ def merge_batch(batch: DataFrame, tables: ExportLoadTables, version: int) -> Non
             "record_id", "file_name", "record_no", "reason", BUCKET
         )
         write_partitions(rejected, tables.quarantine, BUCKET, version)
-        commit(spark, tables.root, version, BUCKET, touched)
+        commit(spark, tables.root, version, touched)
     finally:
         records.unpersist()
 

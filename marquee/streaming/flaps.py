@@ -23,6 +23,7 @@ from marquee.operators.partition_merge import (
     read_live,
     read_partitions,
     read_version,
+    touched_partitions,
     write_partitions,
 )
 from marquee.plans.changes import DELETE, normalized_op
@@ -73,14 +74,14 @@ def merge_batch(batch: DataFrame, tables: FlapTables, version: int) -> None:
         bucket_of("show_id", tables.buckets).alias("bucket"),
     ).persist()
     try:
-        touched = events.select("bucket").distinct()
+        touched = touched_partitions(events, "bucket")
         known = read_partitions(spark, tables.root, tables.moments, MOMENTS_SCHEMA, "bucket", touched, version - 1)
         # Of changes at one moment the one with the largest id counts; redeliveries fall together.
         moments = known.unionByName(events).groupBy("show_id", "changed_at", "bucket").agg(F.max(F.struct("change_id", "listed")).alias("last"))
         write_partitions(moments.select("show_id", "changed_at", "last.*", "bucket"), tables.moments, "bucket", version)
         gaps = listing_gaps(read_version(spark, tables.moments, MOMENTS_SCHEMA, version))
         write_partitions(gaps.withColumn("bucket", bucket_of("show_id", tables.buckets)), tables.flaps, "bucket", version)
-        commit(spark, tables.root, version, "bucket", touched)
+        commit(spark, tables.root, version, touched)
     finally:
         events.unpersist()
 

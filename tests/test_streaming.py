@@ -8,7 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.partition_merge import superseded_versions, write_partitions
+from marquee.operators.partition_merge import (
+    commit,
+    read_live,
+    read_partitions,
+    superseded_versions,
+    touched_partitions,
+    write_partitions,
+)
 from marquee.plans import changes, views
 from marquee.plans.catalog_tables import listing_history
 from marquee.sources import csv_export
@@ -50,6 +57,21 @@ def test_a_stream_writes_each_bucket_by_one_task(spark, data_dir):
         assert len(spark.read.parquet(f"{table}/version=1").inputFiles()) == 4
 
 
+def test_a_batch_names_its_partitions_once(spark):
+    """The names found for reading also serve the commit; a partition may be that of null."""
+    root = tempfile.mkdtemp(prefix="marquee-partitions-")
+    rows = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "id long, bucket int")
+    write_partitions(rows, f"{root}/table", "bucket")
+    commit(spark, root, 0)
+    later = rows.filter("id != 2").withColumn("id", F.col("id") + 10)
+    touched = touched_partitions(later.unionAll(later), "bucket")
+    assert sorted(touched) == ["", "7"]
+    assert _rows(read_partitions(spark, root, f"{root}/table", rows.schema, "bucket", touched, 0)) == Counter([(1, 7), (3, None)])
+    write_partitions(later, f"{root}/table", "bucket", 1)
+    commit(spark, root, 1, touched)
+    assert _rows(read_live(spark, root, f"{root}/table", rows.schema, "bucket")) == Counter([(11, 7), (2, 8), (13, None)])
+
+
 def test_catalog_upsert_survives_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="marquee-stream-")
     titles, feed = read_titles(spark, data_dir), read_changes(spark, data_dir)
